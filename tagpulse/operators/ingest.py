@@ -40,7 +40,12 @@ def non_blank(feed: DataFrame) -> DataFrame:
 
 
 def classify(feed: DataFrame) -> DataFrame:
-    """Adds ``value``, ``record`` (variant) and ``outcome`` to every feed line."""
+    """Adds ``value``, ``record`` (variant) and ``outcome`` to every feed line.
+
+    Strict JSON allows an object to repeat a key (the last one wins), so the
+    session's variant parser is told to accept repeated keys.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = feed.withColumn("value", R.decoded(F.col("line")))
     staged = staged.withColumn("record", R.one_json_value(F.col("value")))
     return staged.withColumn("outcome", R.outcome(F.col("line"), F.col("value"), F.col("record")))
