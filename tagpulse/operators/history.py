@@ -70,6 +70,32 @@ def canonical_nodes(levels: int):
     return F.expr(_CANONICAL_NODES.format(levels=int(levels)))
 
 
+def _steps(changes: DataFrame, positions: DataFrame, n_batches: int) -> DataFrame:
+    """Each change as an interval [a, b] of batch positions over which it holds."""
+    first_batch = positions.agg(F.min("batch_id")).first()[0]
+    steps = (changes.join(F.broadcast(positions), "batch_id", "left")
+                    .withColumn("a", F.when(F.col("batch_id") < F.lit(first_batch), F.lit(0))
+                                      .otherwise(F.col("pos")))
+                    .where(F.col("a").isNotNull()))
+    # A carried row and a change in the first batch share a = 0; the carried
+    # row (smaller batch_id) comes first and is then cut off by the change.
+    nxt = Window.partitionBy("hashtag").orderBy("a", "batch_id")
+    steps = steps.withColumn("b", F.coalesce(F.lead("a").over(nxt) - 1, F.lit(n_batches - 1)))
+    return steps.where(F.col("b") >= F.col("a"))
+
+
+def expand_totals(changes: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every tag's total at every batch from its first change on (complete totals).
+
+    The output itself holds tags x batches rows; each row is produced once.
+    """
+    positions = index_batches(batches).persist()
+    n_batches = positions.count()
+    steps = _steps(changes, positions, max(n_batches, 1))
+    rows = steps.select("hashtag", "hashtag_count", F.explode(F.sequence("a", "b")).alias("pos"))
+    return rows.join(F.broadcast(positions), "pos").select("batch_id", "hashtag", "hashtag_count")
+
+
 def boards_by_batch(changes: DataFrame, batches: DataFrame, k: int = 10) -> DataFrame:
     """Top k tags after every batch: ``batch_id, rank, hashtag, hashtag_count``.
 
@@ -84,15 +110,7 @@ def boards_by_batch(changes: DataFrame, batches: DataFrame, k: int = 10) -> Data
         positions.unpersist()
         return spark.createDataFrame([], "batch_id long, rank int, hashtag string, hashtag_count long")
     levels = max(1, (n_batches - 1).bit_length())
-    # Position of each change: the first batch at or after it.
-    first_batch = positions.agg(F.min("batch_id")).first()[0]
-    steps = (changes.join(F.broadcast(positions), "batch_id", "left")
-                    .withColumn("a", F.when(F.col("batch_id") < F.lit(first_batch), F.lit(0))
-                                      .otherwise(F.col("pos")))
-                    .where(F.col("a").isNotNull()))
-    nxt = Window.partitionBy("hashtag").orderBy("a")
-    steps = steps.withColumn("b", F.coalesce(F.lead("a").over(nxt) - 1, F.lit(n_batches - 1)))
-    steps = steps.where(F.col("b") >= F.col("a"))
+    steps = _steps(changes, positions, n_batches)
     nodes = steps.select("hashtag", "hashtag_count", F.explode(canonical_nodes(levels)).alias("node"))
     nodes = nodes.select("hashtag", "hashtag_count", F.col("node.j").alias("j"), F.col("node.k").alias("k"))
     node_rank = Window.partitionBy("j", "k").orderBy(*ranking_order())

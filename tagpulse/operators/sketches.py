@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Counters per summary: estimates fall short by at most N / 2001 < 0.0005 N.
 COUNTERS = 2000
@@ -26,6 +27,8 @@ COUNTERS = 2000
 FAN_IN = 16
 
 SUMMARY_SCHEMA = "hashtag string, cnt long, n long"
+SUMMARY_STRUCT = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("cnt", T.LongType()),
+                               T.StructField("n", T.LongType())])
 
 # HyperLogLog++ relative standard deviations: 0.5% for one global count
 # (99% of estimates within 1.3%), 2% per tag (99% within 4.2%, 3 KB per tag).

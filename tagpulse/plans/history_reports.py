@@ -74,3 +74,43 @@ SELECT hashtag, CAST(min(rank) AS INTEGER) AS best_rank,
        arg_min(batch_id, rank * 1e12 + batch_id) AS first_batch_best, count(*) AS batches_on_board
 FROM boards GROUP BY hashtag
 """
+
+
+def windowed_trending(posts: DataFrame, delay_micros: int = 10 * 60 * 1_000_000) -> DataFrame:
+    """Hourly counts by posting time with the streaming watermark rule, as a table.
+
+    The watermark of batch b is the largest ts of all earlier batches minus
+    the delay; a row of batch b is dropped when its hour ends at or before
+    it.  Per-batch maxima form a table with one row per batch (it grows with
+    the time span), so it is broadcast to the posts.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    per_batch = posts.groupBy("batch_id").agg(F.max(F.unix_micros("ts")).alias("max_ts"))
+    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select("batch_id", (F.max("max_ts").over(before) - F.lit(delay_micros)).alias("watermark"))
+    m = H.mentions(posts, keep=("batch_id", "ts"))
+    start = H.utc_hour("ts")
+    kept = (m.join(F.broadcast(marks), "batch_id")
+             .where(F.col("watermark").isNull()
+                    | (F.unix_micros(start) + F.lit(H.HOUR_MICROS) > F.col("watermark"))))
+    return H.hashtag_counts(kept.select(start.alias("window_start"), "hashtag"), by=("window_start",))
+
+
+def windowed_trending_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly counts of the posts stream with a ten-minute watermark, as a table."""
+    return windowed_trending(_posts(spark, base_dir))
+
+WINDOWED_TRENDING_SQL = """
+WITH per AS (SELECT batch_id, max(ts) AS max_ts FROM posts GROUP BY batch_id),
+marks AS (SELECT batch_id, max(max_ts) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                           - INTERVAL 10 MINUTE AS watermark FROM per),
+pieces AS (SELECT batch_id, ts, unnest(string_split(translate(text, chr(13) || chr(10), '  '), ' ')) AS hashtag
+           FROM posts WHERE text IS NOT NULL),
+m AS (SELECT p.*, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start FROM pieces p
+      WHERE contains(hashtag, '#'))
+SELECT m.window_start, m.hashtag, count(*) AS hashtag_count
+FROM m JOIN marks USING (batch_id)
+WHERE marks.watermark IS NULL OR m.window_start + INTERVAL 1 HOUR > marks.watermark
+GROUP BY 1, 2
+"""

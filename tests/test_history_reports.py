@@ -16,3 +16,9 @@ CASES = [
 def test_matches_duckdb(spark, data_root, query, sql, scale):
     base = f"{data_root}/{scale}"
     assert_same(query(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_windowed_matches_duckdb(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    assert_same(HR.windowed_trending_stream(spark, base), HR.WINDOWED_TRENDING_SQL, base)
