@@ -70,9 +70,10 @@ def canonical_nodes(levels: int):
     return F.expr(_CANONICAL_NODES.format(levels=int(levels)))
 
 
-def _steps(changes: DataFrame, positions: DataFrame, n_batches: int) -> DataFrame:
+def _steps(changes: DataFrame, positions: DataFrame, n_batches: int, first_batch: int | None = None) -> DataFrame:
     """Each change as an interval [a, b] of batch positions over which it holds."""
-    first_batch = positions.agg(F.min("batch_id")).first()[0]
+    if first_batch is None:
+        first_batch = positions.agg(F.min("batch_id")).first()[0]
     steps = (changes.join(F.broadcast(positions), "batch_id", "left")
                     .withColumn("a", F.when(F.col("batch_id") < F.lit(first_batch), F.lit(0))
                                       .otherwise(F.col("pos")))
@@ -96,21 +97,26 @@ def expand_totals(changes: DataFrame, batches: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(positions), "pos").select("batch_id", "hashtag", "hashtag_count")
 
 
-def boards_by_batch(changes: DataFrame, batches: DataFrame, k: int = 10) -> DataFrame:
+def boards_by_batch(changes: DataFrame, batches: DataFrame | list[int], k: int = 10) -> DataFrame:
     """Top k tags after every batch: ``batch_id, rank, hashtag, hashtag_count``.
 
     ``changes`` holds ``batch_id, hashtag, hashtag_count``: a tag's total from
     that batch on.  Rows whose batch_id lies before every batch of
     ``batches`` (such as a carried-over board) hold from the first batch.
+    ``batches`` is a DataFrame with a ``batch_id`` column, or a short sorted
+    list of batch ids already known to the caller.
     """
     spark = changes.sparkSession
-    positions = index_batches(batches).persist()
-    n_batches = positions.count()
+    if isinstance(batches, list):
+        positions = spark.createDataFrame([(b, i) for i, b in enumerate(batches)], "batch_id long, pos long")
+        n_batches, first_batch = len(batches), (batches[0] if batches else None)
+    else:
+        positions = index_batches(batches).persist()
+        n_batches, first_batch = positions.count(), None
     if n_batches == 0:
-        positions.unpersist()
         return spark.createDataFrame([], "batch_id long, rank int, hashtag string, hashtag_count long")
     levels = max(1, (n_batches - 1).bit_length())
-    steps = _steps(changes, positions, n_batches)
+    steps = _steps(changes, positions, n_batches, first_batch)
     nodes = steps.select("hashtag", "hashtag_count", F.explode(canonical_nodes(levels)).alias("node"))
     nodes = nodes.select("hashtag", "hashtag_count", F.col("node.j").alias("j"), F.col("node.k").alias("k"))
     node_rank = Window.partitionBy("j", "k").orderBy(*ranking_order())

@@ -36,10 +36,16 @@ def relay_mentions(lines: DataFrame) -> DataFrame:
 
 
 def write_seed(prior: DataFrame, seed_dir: str) -> None:
-    """Saved totals as seed rows (``batch_id = -1``) for the totals job."""
+    """Saved totals as seed rows (``batch_id = -1``) for the totals job.
+
+    Written once: when the seed already exists it is left alone, because the
+    stream has read (or will read) those files and new ones would count twice.
+    """
+    if EpochStore(prior.sparkSession, seed_dir).exists(seed_dir):
+        return
     (prior.select(F.lit(SEED_BATCH).cast("bigint").alias("batch_id"), "hashtag",
                   F.col("hashtag_count").cast("bigint").alias("n"))
-          .write.mode("overwrite").parquet(seed_dir))
+          .write.mode("errorifexists").parquet(seed_dir))
 
 
 def start_totals(spark: SparkSession, relay_dir: str, out_dir: str, checkpoint_dir: str,
