@@ -118,7 +118,10 @@ def start_windowed(spark: SparkSession, posts_dir: str, out_dir: str, checkpoint
 
     Rows whose hour has closed behind the watermark are dropped, and a
     window's state is evicted once the watermark passes its end.  Changed
-    counts are stored per epoch (update mode).
+    counts are stored per epoch (update mode).  Spark judges a late row
+    against the watermark of the trigger before the current one, so a row
+    may be kept for one trigger longer than the per-batch rule of
+    ``plans.history_reports.windowed_trending`` would keep it.
     """
     posts = posts_stream(spark, posts_dir, max_files_per_trigger).withWatermark("ts", delay)
     m = H.mentions(posts, keep=("ts",))
