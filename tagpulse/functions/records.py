@@ -65,14 +65,17 @@ def _schema(v: Column) -> Column:
     return F.call_function("schema_of_variant", v)
 
 
-def one_json_value(value: Column) -> Column:
-    """The JSON value ``value`` holds as a variant; null unless it is exactly one value."""
-    as_array = _parse(F.concat(F.lit("["), value, F.lit("]")))
-    as_member = _parse(F.concat(F.lit('{"k":'), value, F.lit("}")))
-    one_value = (as_member.isNotNull()
-                 & _get(as_array, "$[0]", "variant").isNotNull()
-                 & _get(as_array, "$[1]", "variant").isNull())
-    return F.when(one_value, _get(as_array, "$[0]", "variant"))
+def json_wrappers(value: Column) -> Column:
+    """The two parses one line needs: as ``[line]`` (a variant) and whether ``{"k":line}`` parses."""
+    return F.struct(_parse(F.concat(F.lit("["), value, F.lit("]"))).alias("as_array"),
+                    _parse(F.concat(F.lit('{"k":'), value, F.lit("}"))).isNotNull().alias("member_ok"))
+
+
+def one_json_value(as_array: Column, member_ok: Column) -> Column:
+    """The single JSON value a line holds as a variant; null unless it is exactly one value."""
+    first = _get(as_array, "$[0]", "variant")
+    one_value = member_ok & first.isNotNull() & _get(as_array, "$[1]", "variant").isNull()
+    return F.when(one_value, first)
 
 
 def outcome(line: Column, value: Column, record: Column) -> Column:

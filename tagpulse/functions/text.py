@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # The line-break characters that separate pieces in post text, besides the space.
 LINE_BREAKS = "\r\n"
+LINE_BREAK_PATTERN = "[\r\n]"
 HASH = "#"
 
 
@@ -24,12 +25,12 @@ def _col(c) -> Column:
 def pieces(text, line_breaks: bool = True) -> Column:
     """Array of all pieces of ``text``, empty ones included; null stays null.
 
-    Line breaks are first turned into spaces with ``translate`` so that the
-    split runs on a single literal character instead of a regular expression.
+    Line breaks are first turned into spaces (one compiled pattern for the
+    whole task) so that the split runs on a single literal character.
     """
     text = _col(text)
     if line_breaks:
-        text = F.translate(text, LINE_BREAKS, "  ")
+        text = F.regexp_replace(text, LINE_BREAK_PATTERN, " ")
     return F.split(text, " ", -1)
 
 

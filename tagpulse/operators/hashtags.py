@@ -40,9 +40,14 @@ def ranking_order() -> list[Column]:
 
 def mentions(df: DataFrame, keep: Sequence[str] = ("post_id",), text_col: str = "text",
              line_breaks: bool = True) -> DataFrame:
-    """One row per mention: the ``keep`` columns and ``hashtag``."""
+    """One row per mention: the ``keep`` columns and ``hashtag``.
+
+    Pieces are exploded and then filtered, so the '#' test runs in generated
+    code rather than as a lambda over each array.
+    """
     return (df.where(has_hash(text_col))
-              .select(*keep, F.explode(mention_array(text_col, line_breaks)).alias("hashtag")))
+              .select(*keep, F.explode(pieces(text_col, line_breaks)).alias("hashtag"))
+              .where(F.col("hashtag").contains("#")))
 
 
 def tokens(df: DataFrame, keep: Sequence[str] = ("post_id",), text_col: str = "text") -> DataFrame:

@@ -54,20 +54,34 @@ def index_batches(batches: DataFrame) -> DataFrame:
     return distinct.select("batch_id", (F.row_number().over(Window.orderBy("batch_id")) - 1).alias("pos"))
 
 
-_CANONICAL_NODES = """
-filter(array_distinct(flatten(transform(sequence(0, {levels}), j -> array(
-    named_struct('j', j, 'k', shiftright(a + shiftleft(1L, j) - 1, j)),
-    named_struct('j', j, 'k', shiftright(b + 1, j) - 1))))),
-  n -> n.k >= shiftright(a + shiftleft(1L, n.j) - 1, n.j)
-       AND n.k <= shiftright(b + 1, n.j) - 1
-       AND NOT (shiftright(n.k, 1) >= shiftright(a + shiftleft(1L, n.j + 1) - 1, n.j + 1)
-                AND shiftright(n.k, 1) <= shiftright(b + 1, n.j + 1) - 1))
-"""
-
-
 def canonical_nodes(levels: int):
-    """Column: the segment-tree nodes (level j, index k) covering [a, b] exactly."""
-    return F.expr(_CANONICAL_NODES.format(levels=int(levels)))
+    """Column: the segment-tree nodes (level j, index k) covering [a, b] exactly.
+
+    Level j holds nodes [k * 2^j, (k+1) * 2^j - 1].  A node belongs to the cover
+    when it lies inside [a, b] and its parent does not; per level only the
+    first and the last node inside can qualify.  The 2 (levels + 1)
+    candidates use constant shifts only, so the expression stays in
+    generated code; invalid ones come out as nulls and are dropped.
+    """
+    a, b = F.col("a"), F.col("b")
+
+    def lo(j: int):
+        return F.shiftright(a + F.lit((1 << j) - 1), j)
+
+    def hi(j: int):
+        return F.shiftright(b + 1, j) - 1
+
+    candidates = []
+    for j in range(levels + 1):
+        for k, first in ((lo(j), True), (hi(j), False)):
+            parent = F.shiftright(k, 1)
+            inside = (k >= lo(j)) & (k <= hi(j))
+            parent_inside = (parent >= lo(j + 1)) & (parent <= hi(j + 1))
+            keep = inside & ~parent_inside
+            if not first:
+                keep = keep & (k != lo(j))
+            candidates.append(F.when(keep, F.struct(F.lit(j).alias("j"), k.alias("k"))))
+    return F.array_compact(F.array(*candidates))
 
 
 def _steps(changes: DataFrame, positions: DataFrame, n_batches: int, first_batch: int | None = None) -> DataFrame:

@@ -47,8 +47,12 @@ def classify(feed: DataFrame) -> DataFrame:
     """
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = feed.withColumn("value", R.decoded(F.col("line")))
-    staged = staged.withColumn("record", R.one_json_value(F.col("value")))
-    return staged.withColumn("outcome", R.outcome(F.col("line"), F.col("value"), F.col("record")))
+    # The parse is produced by a generator (one row in, one row out).  Filters
+    # on the outcome are not pushed below a generator, so Catalyst cannot
+    # inline the parse into them: each line is parsed exactly once.
+    parsed = staged.select("*", F.inline(F.array(R.json_wrappers(F.col("value")))))
+    parsed = parsed.select(*staged.columns, R.one_json_value(F.col("as_array"), F.col("member_ok")).alias("record"))
+    return parsed.withColumn("outcome", R.outcome(F.col("line"), F.col("value"), F.col("record")))
 
 
 def accepted(classified: DataFrame) -> DataFrame:
