@@ -133,17 +133,28 @@ def _board_test(posts_lang: Column, lon: Column, lat: Column, text: Column) -> C
     return F.when(F.col("combine") == "all", all_mode).otherwise(any_mode)
 
 
+def load_boards(boards: DataFrame) -> tuple[DataFrame, int]:
+    """Parsed boards as a small local table, and their largest ``top_k``.
+
+    Boards are configuration: their number is checked against ``MAX_BOARDS``
+    before they are brought to the driver, so the broadcast has a proven size.
+    """
+    rows = boards.limit(MAX_BOARDS + 1).collect()
+    if len(rows) > MAX_BOARDS:
+        raise ValueError(f"more than {MAX_BOARDS} boards; the board filters are broadcast")
+    local = boards.sparkSession.createDataFrame(rows, boards.schema)
+    return local, max((r["top_k"] or 0 for r in rows), default=0)
+
+
 def board_matches(posts: DataFrame, boards: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Pairs of (post, board) where the board's settings keep the post.
 
-    Boards that test the language join on it, so a post meets only the boards
-    of its own language; boards without a language test are few and meet
-    every post.  Both board sides are broadcast, after a size check, so the
-    posts are never shuffled for this join, however hot a language is.
+    ``boards`` comes from ``load_boards``.  Boards that test the language join
+    on it, so a post meets only the boards of its own language; boards
+    without a language test are few and meet every post.  Both board sides
+    are broadcast, so the posts are never shuffled for this join, however hot
+    a language is.
     """
-    n_boards = boards.count()
-    if n_boards > MAX_BOARDS:
-        raise ValueError(f"{n_boards} boards exceed the broadcast limit of {MAX_BOARDS}")
     p = posts.select(*keep, F.col("lang").alias("_lang"), F.col("lon").alias("_lon"),
                      F.col("lat").alias("_lat"), F.col("text").alias("_text"))
     test = _board_test(F.col("_lang"), F.col("_lon"), F.col("_lat"), F.col("_text"))

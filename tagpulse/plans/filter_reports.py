@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import mention_array
+from tagpulse.functions.text import pieces
 from tagpulse.operators import filters as FL
 from tagpulse.operators import hashtags as H
 from tagpulse.sources.tables import read_table
@@ -47,7 +47,7 @@ def track_rules_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def board_kept_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts kept by each dashboard's settings, repeats counted."""
-    boards = track_rules_parsed(spark, base_dir)
+    boards, _ = FL.load_boards(track_rules_parsed(spark, base_dir))
     kept = FL.board_matches(_posts(spark, base_dir), boards, keep=()).groupBy("board_id").agg(
         F.count(F.lit(1)).alias("kept"))
     return (boards.select("board_id").join(kept, "board_id", "left")
@@ -56,10 +56,10 @@ def board_kept_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def board_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each dashboard's top_k tags over the posts its settings keep."""
-    boards = track_rules_parsed(spark, base_dir)
-    limit = boards.agg(F.max("top_k")).first()[0] or 0
+    boards, limit = FL.load_boards(track_rules_parsed(spark, base_dir))
     matched = FL.board_matches(_posts(spark, base_dir).where(F.col("text").contains("#")), boards, keep=())
-    m = matched.select("board_id", "top_k", F.explode(mention_array("text")).alias("hashtag"))
+    m = (matched.select("board_id", "top_k", F.explode(pieces("text")).alias("hashtag"))
+                .where(F.col("hashtag").contains("#")))
     totals = m.groupBy("board_id", "top_k", "hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
     return H.top_k_per(totals, ["board_id"], F.col("top_k"), limit=int(limit)).select(
         "board_id", "rank", "hashtag", "hashtag_count")
