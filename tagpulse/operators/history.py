@@ -25,6 +25,16 @@ from pyspark.sql import functions as F
 from tagpulse.operators.hashtags import ranking_order
 
 
+# Tables with one row per batch are broadcast up to this many rows (a year of
+# two-second batches is about 16 million); beyond it they are joined normally.
+MAX_BROADCAST_BATCHES = 2_000_000
+
+
+def small(df: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast hint for a per-batch table whose row count is known to be small."""
+    return F.broadcast(df) if n_rows <= MAX_BROADCAST_BATCHES else df
+
+
 def batch_counts(mention_df: DataFrame) -> DataFrame:
     """Mentions per (batch_id, hashtag)."""
     return mention_df.groupBy("batch_id", "hashtag").agg(F.count(F.lit(1)).alias("n"))
@@ -88,7 +98,7 @@ def _steps(changes: DataFrame, positions: DataFrame, n_batches: int, first_batch
     """Each change as an interval [a, b] of batch positions over which it holds."""
     if first_batch is None:
         first_batch = positions.agg(F.min("batch_id")).first()[0]
-    steps = (changes.join(F.broadcast(positions), "batch_id", "left")
+    steps = (changes.join(small(positions, n_batches), "batch_id", "left")
                     .withColumn("a", F.when(F.col("batch_id") < F.lit(first_batch), F.lit(0))
                                       .otherwise(F.col("pos")))
                     .where(F.col("a").isNotNull()))
@@ -108,7 +118,7 @@ def expand_totals(changes: DataFrame, batches: DataFrame) -> DataFrame:
     n_batches = positions.count()
     steps = _steps(changes, positions, max(n_batches, 1))
     rows = steps.select("hashtag", "hashtag_count", F.explode(F.sequence("a", "b")).alias("pos"))
-    return rows.join(F.broadcast(positions), "pos").select("batch_id", "hashtag", "hashtag_count")
+    return rows.join(small(positions, n_batches), "pos").select("batch_id", "hashtag", "hashtag_count")
 
 
 def boards_by_batch(changes: DataFrame, batches: DataFrame | list[int], k: int = 10) -> DataFrame:
@@ -142,7 +152,7 @@ def boards_by_batch(changes: DataFrame, batches: DataFrame | list[int], k: int =
                              F.least(F.col("k") * span + span - 1, F.lit(n_batches - 1)))).alias("pos"))
     leaf_rank = Window.partitionBy("pos").orderBy(*ranking_order())
     boards = leaves.withColumn("rank", F.row_number().over(leaf_rank)).where(F.col("rank") <= k)
-    return (boards.join(F.broadcast(positions), "pos")
+    return (boards.join(small(positions, n_batches), "pos")
                   .select("batch_id", F.col("rank").cast("int").alias("rank"), "hashtag",
                           F.col("hashtag_count").cast("bigint").alias("hashtag_count")))
 
@@ -156,7 +166,7 @@ def board_changes(boards: DataFrame, batches: DataFrame) -> DataFrame:
     positions = index_batches(batches)
     prev_of = positions.select(F.col("batch_id"), F.lead("batch_id").over(Window.orderBy("pos")).alias("next_batch"))
     now = boards.select("batch_id", "hashtag", F.col("rank").alias("now_rank"))
-    before = (boards.join(F.broadcast(prev_of), "batch_id")
+    before = (boards.join(prev_of, "batch_id")
                     .where(F.col("next_batch").isNotNull())
                     .select(F.col("next_batch").alias("batch_id"), "hashtag", F.col("rank").alias("prev_rank")))
     both = now.join(before, ["batch_id", "hashtag"], "full_outer")

@@ -82,7 +82,8 @@ def windowed_trending(posts: DataFrame, delay_micros: int = 10 * 60 * 1_000_000)
     The watermark of batch b is the largest ts of all earlier batches minus
     the delay; a row of batch b is dropped when its hour ends at or before
     it.  Per-batch maxima form a table with one row per batch (it grows with
-    the time span), so it is broadcast to the posts.
+    the time span, not the volume); adaptive execution broadcasts it when its
+    measured size allows and joins it normally otherwise.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ def windowed_trending(posts: DataFrame, delay_micros: int = 10 * 60 * 1_000_000)
     marks = per_batch.select("batch_id", (F.max("max_ts").over(before) - F.lit(delay_micros)).alias("watermark"))
     m = H.mentions(posts, keep=("batch_id", "ts"))
     start = H.utc_hour("ts")
-    kept = (m.join(F.broadcast(marks), "batch_id")
+    kept = (m.join(marks, "batch_id")
              .where(F.col("watermark").isNull()
                     | (F.unix_micros(start) + F.lit(H.HOUR_MICROS) > F.col("watermark"))))
     return H.hashtag_counts(kept.select(start.alias("window_start"), "hashtag"), by=("window_start",))
