@@ -17,7 +17,7 @@ from tagpulse.functions.text import mention_array
 from tagpulse.operators import hashtags as H
 from tagpulse.operators import ingest as I
 from tagpulse.operators import sketches as SK
-from tagpulse.streaming.readers import feed_stream, posts_stream, relay_stream
+from tagpulse.streaming.readers import feed_stream, posts_stream, relay_stream, state_partitions
 from tagpulse.streaming.store import EpochStore
 
 TOTALS = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("hashtag_count", T.LongType())])
@@ -28,6 +28,11 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"}))
 
 
+def _start(spark: SparkSession, writer, trigger: dict | None, partitions: int | None):
+    with state_partitions(spark, partitions):
+        return _trigger(writer, trigger).start()
+
+
 def relay_mentions(lines: DataFrame) -> DataFrame:
     """``batch_id, hashtag, n``: one row per mention of a relay line (split at spaces)."""
     return (lines.where(F.col("value").contains("#"))
@@ -50,7 +55,7 @@ def write_seed(prior: DataFrame, seed_dir: str) -> None:
 
 def start_totals(spark: SparkSession, relay_dir: str, out_dir: str, checkpoint_dir: str,
                  seed_dir: str | None = None, trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, partitions: int | None = None):
     """Exact all-time totals in Spark's state store; changed totals per epoch.
 
     With ``seed_dir`` (see ``write_seed``) the totals start from saved totals:
@@ -69,7 +74,7 @@ def start_totals(spark: SparkSession, relay_dir: str, out_dir: str, checkpoint_d
 
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
                     .foreachBatch(persist_changes))
-    return _trigger(writer, trigger).start()
+    return _start(spark, writer, trigger, partitions)
 
 
 def final_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -79,7 +84,8 @@ def final_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_approx_top(spark: SparkSession, relay_dir: str, out_dir: str, checkpoint_dir: str,
-                     k: int = SK.COUNTERS, trigger: dict | None = None, max_files_per_trigger: int | None = None):
+                     k: int = SK.COUNTERS, trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                     partitions: int | None = None):
     """All-time approximate top tags with state of at most k + 1 rows.
 
     Each epoch merges a Misra-Gries summary of its mentions into the summary
@@ -99,7 +105,7 @@ def start_approx_top(spark: SparkSession, relay_dir: str, out_dir: str, checkpoi
         store.write("summary", epoch, merged)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
-    return _trigger(writer, trigger).start()
+    return _start(spark, writer, trigger, partitions)
 
 
 def approx_top_result(spark: SparkSession, out_dir: str, top: int = 10) -> DataFrame:
@@ -113,7 +119,7 @@ def approx_top_result(spark: SparkSession, out_dir: str, top: int = 10) -> DataF
 
 def start_windowed(spark: SparkSession, posts_dir: str, out_dir: str, checkpoint_dir: str,
                    delay: str = "10 minutes", trigger: dict | None = None,
-                   max_files_per_trigger: int | None = None):
+                   max_files_per_trigger: int | None = None, partitions: int | None = None):
     """Hourly tag counts by posting time with a watermark on ``ts``.
 
     Rows whose hour has closed behind the watermark are dropped, and a
@@ -131,7 +137,7 @@ def start_windowed(spark: SparkSession, posts_dir: str, out_dir: str, checkpoint
     store = EpochStore(spark, out_dir)
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
                     .foreachBatch(lambda df, epoch: store.write("windows", epoch, df)))
-    return _trigger(writer, trigger).start()
+    return _start(spark, writer, trigger, partitions)
 
 
 def windowed_result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.sources.tables import SCHEMAS
@@ -30,3 +32,22 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return table_stream(spark, "posts", path, max_files_per_trigger)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions.
+
+    The count is fixed by a query's first checkpoint, so it is chosen when
+    the query first starts; the session's own setting is restored after.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

@@ -111,3 +111,25 @@ def test_windowed_job_drops_late_rows(spark, scratch):
     from tagpulse.plans.history_reports import windowed_trending
     table = spark.read.parquet(landing)
     assert {(r.window_start.hour, r.hashtag, r.hashtag_count) for r in windowed_trending(table).collect()} == got
+
+
+def test_feed_scan_and_metrics_streams(spark, scratch):
+    import datetime as dt
+    feed = "conn_id long, seq long, received_at timestamp, line binary"
+    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+    # Feed lines made up for the test.
+    first = [(1, 1, t0, b'{"text":"#a"}'), (1, 2, t0 + dt.timedelta(seconds=1), b"")]
+    second = [(1, 3, t0 + dt.timedelta(seconds=3), b'{"text":"x"}'), (1, 4, t0 + dt.timedelta(seconds=3), b"\xc0\x80")]
+    _land(spark, first, feed, landing, 0)
+    J.start_feed_scan(spark, landing, f"{out}/scan", f"{ckpt}/scan", trigger=NOW).awaitTermination()
+    _land(spark, second, feed, landing, 1)
+    J.start_feed_scan(spark, landing, f"{out}/scan", f"{ckpt}/scan", trigger=NOW).awaitTermination()
+    scanned = sorted(tuple(r) for r in spark.read.parquet(f"{out}/scan").select("seq", "n_bytes", "value").collect())
+    assert scanned == [(1, 13, '{"text":"#a"}'), (2, 0, ""), (3, 12, '{"text":"x"}'), (4, 2, None)]
+    seen = []
+    origin = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    J.start_feed_metrics(spark, landing, f"{out}/metrics", f"{ckpt}/metrics", origin, trigger=NOW,
+                         max_files_per_trigger=1, on_metrics=lambda e, m: seen.append((e, m))).awaitTermination()
+    assert {tuple(r) for r in J.per_batch_result(spark, f"{out}/metrics").collect()} == {(0, 2, 1), (1, 2, 1)}
+    assert [m for _, m in seen] == [{"lines": 2, "accepted": 1}, {"lines": 2, "accepted": 1}]
