@@ -162,18 +162,25 @@ def board_changes(boards: DataFrame, batches: DataFrame) -> DataFrame:
 
     ``enter`` carries the new rank, ``leave`` the previous rank; moves within
     the board give no row.  The previous board of the first batch is empty.
+    One pass over the boards: each board row counts as "now" for its batch
+    and as "before" for the next batch, and one grouping compares the two.
     """
     positions = index_batches(batches)
-    prev_of = positions.select(F.col("batch_id"), F.lead("batch_id").over(Window.orderBy("pos")).alias("next_batch"))
-    now = boards.select("batch_id", "hashtag", F.col("rank").alias("now_rank"))
-    before = (boards.join(prev_of, "batch_id")
-                    .where(F.col("next_batch").isNotNull())
-                    .select(F.col("next_batch").alias("batch_id"), "hashtag", F.col("rank").alias("prev_rank")))
-    both = now.join(before, ["batch_id", "hashtag"], "full_outer")
-    return (both.where(F.col("now_rank").isNull() | F.col("prev_rank").isNull())
-                .select("batch_id", "hashtag",
-                        F.when(F.col("prev_rank").isNull(), F.lit("enter")).otherwise(F.lit("leave")).alias("change"),
-                        F.coalesce("now_rank", "prev_rank").cast("int").alias("rank")))
+    nexts = positions.select("batch_id", F.lead("batch_id").over(Window.orderBy("pos")).alias("next_batch"))
+    both = boards.join(nexts, "batch_id").select(
+        "hashtag",
+        F.explode(F.array(
+            F.struct(F.col("batch_id").alias("b"), F.col("rank").alias("now_rank"),
+                     F.lit(None).cast("int").alias("prev_rank")),
+            F.struct(F.col("next_batch").alias("b"), F.lit(None).cast("int").alias("now_rank"),
+                     F.col("rank").alias("prev_rank")))).alias("e"))
+    per = (both.where(F.col("e.b").isNotNull())
+               .groupBy(F.col("e.b").alias("batch_id"), "hashtag")
+               .agg(F.max("e.now_rank").alias("now_rank"), F.max("e.prev_rank").alias("prev_rank")))
+    return (per.where(F.col("now_rank").isNull() | F.col("prev_rank").isNull())
+               .select("batch_id", "hashtag",
+                       F.when(F.col("prev_rank").isNull(), F.lit("enter")).otherwise(F.lit("leave")).alias("change"),
+                       F.coalesce("now_rank", "prev_rank").cast("int").alias("rank")))
 
 
 def best_ranks(boards: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def top_by_batch(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 
 def leaderboard_changes(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Tags entering or leaving the top ten from one batch to the next."""
-    boards = top_by_batch(spark, base_dir, k).persist()
+    boards = top_by_batch(spark, base_dir, k)
     return HI.board_changes(boards, _posts(spark, base_dir).select("batch_id"))
 
 

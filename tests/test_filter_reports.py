@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tagpulse.operators import filters as FL
 from tagpulse.plans import filter_reports as FR

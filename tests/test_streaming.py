@@ -4,7 +4,6 @@ import glob
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from tagpulse.streaming import jobs as J
 from tagpulse.streaming import leaderboard as LB
