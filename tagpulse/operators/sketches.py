@@ -14,9 +14,11 @@ of bounded fan-in, so no task ever holds more than fan-in x (k + 1) rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,10 @@ SUMMARY_STRUCT = T.StructType([T.StructField("hashtag", T.StringType()), T.Struc
 GLOBAL_RSD = 0.005
 PER_TAG_RSD = 0.02
 
+# The functions below run in Python workers; ship them by value so that
+# workers need pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
