@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagpulse.functions.text import mention_array
 from tagpulse.operators import hashtags as H
 from tagpulse.operators import ingest as I
 from tagpulse.operators import sketches as SK
@@ -35,9 +34,8 @@ def _start(spark: SparkSession, writer, trigger: dict | None, partitions: int |
 
 def relay_mentions(lines: DataFrame) -> DataFrame:
     """``batch_id, hashtag, n``: one row per mention of a relay line (split at spaces)."""
-    return (lines.where(F.col("value").contains("#"))
-                 .select("batch_id", F.explode(mention_array("value", line_breaks=False)).alias("hashtag"),
-                         F.lit(1).cast("bigint").alias("n")))
+    return (H.mentions(lines, keep=("batch_id",), text_col="value", line_breaks=False)
+             .withColumn("n", F.lit(1).cast("bigint")))
 
 
 def write_seed(prior: DataFrame, seed_dir: str) -> None:
