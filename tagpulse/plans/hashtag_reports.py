@@ -6,7 +6,7 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 
 from tagpulse.operators import hashtags as H
 from tagpulse.sources.tables import read_table
@@ -72,6 +72,28 @@ def hashtag_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.hourly_counts(read_table(spark, base_dir, "posts"))
 
 
+def rising_hashtags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per UTC hour of posting time, the k tags that gained most over the hour before.
+
+    ``growth`` is the tag's mentions in the hour minus its mentions in the
+    previous hour (0 when absent); only tags mentioned in the hour are
+    ranked, by growth descending, then by tag.  Hourly counts are aggregated
+    first, so the join of each hour with the one before meets one row per
+    (tag, hour), however hot a tag is.
+    """
+    from pyspark.sql import functions as F
+    hourly = H.hourly_counts(read_table(spark, base_dir, "posts"))
+    before = hourly.select("hashtag", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_start"),
+                           F.col("hashtag_count").alias("previous_count"))
+    joined = (hourly.join(before, ["hashtag", "window_start"], "left")
+                    .withColumn("previous_count", F.coalesce("previous_count", F.lit(0)).cast("bigint"))
+                    .withColumn("growth", (F.col("hashtag_count") - F.col("previous_count")).cast("bigint")))
+    w = Window.partitionBy("window_start").orderBy(F.desc("growth"), F.asc("hashtag"))
+    ranked = joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "hashtag",
+                         "hashtag_count", "previous_count", "growth")
+
+
 # DuckDB statements of what the reports above return, over views named after
 # the tables.  They state the rules independently of the Spark plans, as tests.
 MENTIONS_CTE_SQL = """
@@ -163,3 +185,14 @@ HASHTAG_HOURLY_COUNTS_SQL = MENTIONS_CTE_SQL + """
 SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start, hashtag, count(*) AS hashtag_count
 FROM m GROUP BY 1, 2
 """
+
+RISING_HASHTAGS_SQL = MENTIONS_CTE_SQL + """
+, hourly AS (SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start, hashtag, count(*) AS hashtag_count
+             FROM m GROUP BY 1, 2),
+g AS (SELECT h.window_start, h.hashtag, h.hashtag_count, coalesce(p.hashtag_count, 0) AS previous_count,
+             h.hashtag_count - coalesce(p.hashtag_count, 0) AS growth
+      FROM hourly h LEFT JOIN hourly p ON p.hashtag = h.hashtag AND p.window_start + INTERVAL 1 HOUR = h.window_start)
+SELECT window_start, CAST(rank AS INTEGER) AS rank, hashtag, hashtag_count, previous_count, growth FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY growth DESC, hashtag) AS rank FROM g)
+WHERE rank <= 10
+"""
