@@ -141,3 +141,18 @@ def test_fixture_lines(spark):
     assert got[(3, 6)] == "accepted"
     counts = {r[0]: r[1] for r in I.accepted_per_connection(I.classify(df)).collect()}
     assert counts == {1: 2, 2: 1, 3: 2}
+
+
+def test_feed_to_leaderboard_brute_force(spark, feed):
+    base, _, classes = feed
+    totals = Counter()
+    for o, v in classes.values():
+        if o != "accepted":
+            continue
+        _, _, _, lang, lon, lat, text = O.post_fields(v)
+        box = lon is not None and lat is not None and -130 <= lon <= 100 and -20 <= lat <= 50
+        if lang == "en" and (box or "#" in text):
+            totals.update(p for p in text.replace("\r", " ").replace("\n", " ").split(" ") if "#" in p)
+    ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+    expected = [(i + 1, t, n) for i, (t, n) in enumerate(ranked)]
+    assert sorted(rows_of(FR.feed_to_leaderboard(spark, base))) == expected
