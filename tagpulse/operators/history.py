@@ -19,6 +19,8 @@ sends more than k rows per map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,34 +66,29 @@ def index_batches(batches: DataFrame) -> DataFrame:
     return distinct.select("batch_id", (F.row_number().over(Window.orderBy("batch_id")) - 1).alias("pos"))
 
 
-def canonical_nodes(levels: int):
-    """Column: the segment-tree nodes (level j, index k) covering [a, b] exactly.
+def cover_nodes(steps: DataFrame, levels: int, keep: Sequence[str]) -> DataFrame:
+    """One row per segment-tree node (level ``j``, index ``k``) covering [a, b] exactly.
 
     Level j holds nodes [k * 2^j, (k+1) * 2^j - 1].  A node belongs to the cover
     when it lies inside [a, b] and its parent does not; per level only the
-    first and the last node inside can qualify.  The 2 (levels + 1)
-    candidates use constant shifts only, so the expression stays in
-    generated code; invalid ones come out as nulls and are dropped.
+    first and the last node inside can qualify.  Levels are exploded first,
+    then the two candidates per level, and a generated filter keeps the
+    valid ones (the last one only when it differs from the first).
     """
-    a, b = F.col("a"), F.col("b")
-
-    def lo(j: int):
-        return F.shiftright(a + F.lit((1 << j) - 1), j)
-
-    def hi(j: int):
-        return F.shiftright(b + 1, j) - 1
-
-    candidates = []
-    for j in range(levels + 1):
-        for k, first in ((lo(j), True), (hi(j), False)):
-            parent = F.shiftright(k, 1)
-            inside = (k >= lo(j)) & (k <= hi(j))
-            parent_inside = (parent >= lo(j + 1)) & (parent <= hi(j + 1))
-            keep = inside & ~parent_inside
-            if not first:
-                keep = keep & (k != lo(j))
-            candidates.append(F.when(keep, F.struct(F.lit(j).alias("j"), k.alias("k"))))
-    return F.array_compact(F.array(*candidates))
+    per_level = steps.select(*keep, "a", "b", F.explode(F.sequence(F.lit(0), F.lit(int(levels)))).alias("j"))
+    bounds = per_level.select(
+        *keep, "j",
+        F.expr("shiftright(a + shiftleft(1L, j) - 1, j)").alias("lo"),
+        F.expr("shiftright(b + 1, j) - 1").alias("hi"),
+        F.expr("shiftright(a + shiftleft(1L, j + 1) - 1, j + 1)").alias("parent_lo"),
+        F.expr("shiftright(b + 1, j + 1) - 1").alias("parent_hi"))
+    cands = bounds.select(*keep, "j", "lo", "hi", "parent_lo", "parent_hi",
+                          F.posexplode(F.array("lo", "hi")).alias("side", "k"))
+    parent = F.shiftright("k", 1)
+    valid = ((F.col("k") >= F.col("lo")) & (F.col("k") <= F.col("hi"))
+             & ~((parent >= F.col("parent_lo")) & (parent <= F.col("parent_hi")))
+             & ((F.col("side") == 0) | (F.col("hi") != F.col("lo"))))
+    return cands.where(valid).select(*keep, "j", "k")
 
 
 def _steps(changes: DataFrame, positions: DataFrame, n_batches: int, first_batch: int | None = None) -> DataFrame:
@@ -141,8 +138,7 @@ def boards_by_batch(changes: DataFrame, batches: DataFrame | list[int], k: int =
         return spark.createDataFrame([], "batch_id long, rank int, hashtag string, hashtag_count long")
     levels = max(1, (n_batches - 1).bit_length())
     steps = _steps(changes, positions, n_batches, first_batch)
-    nodes = steps.select("hashtag", "hashtag_count", F.explode(canonical_nodes(levels)).alias("node"))
-    nodes = nodes.select("hashtag", "hashtag_count", F.col("node.j").alias("j"), F.col("node.k").alias("k"))
+    nodes = cover_nodes(steps, levels, keep=("hashtag", "hashtag_count"))
     node_rank = Window.partitionBy("j", "k").orderBy(*ranking_order())
     best = nodes.withColumn("r", F.row_number().over(node_rank)).where(F.col("r") <= k)
     span = F.expr("shiftleft(1L, j)")

@@ -19,10 +19,13 @@ def _brute_nodes(a, b, levels):
 def test_canonical_nodes_cover_exactly(spark):
     levels = 5
     pairs = [(a, b) for a in range(32) for b in range(a, 32)]
-    df = spark.createDataFrame(pairs, "a long, b long").select("a", "b", HI.canonical_nodes(levels).alias("n"))
-    for r in df.collect():
-        got = {(x["j"], x["k"]) for x in r["n"]}
-        assert got == _brute_nodes(r["a"], r["b"], levels), (r["a"], r["b"])
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = {}
+    for r in HI.cover_nodes(df, levels, keep=("a", "b")).collect():
+        got.setdefault((r.a, r.b), []).append((r.j, r.k))
+    for a, b in pairs:
+        nodes = got.get((a, b), [])
+        assert len(nodes) == len(set(nodes)) and set(nodes) == _brute_nodes(a, b, levels), (a, b)
 
 
 def _brute_boards(counts, batches, k):
