@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import has_hash, mention_array, pieces
+from tagpulse.functions.text import has_hash, pieces
 
 TOTALS_VIEW = "hashtags"
 
@@ -106,20 +106,20 @@ def share_top(totals: DataFrame, k: int = 10) -> DataFrame:
 def summary(posts: DataFrame, text_col: str = "text") -> DataFrame:
     """One row: rows, rows with a tag, mentions, distinct tags, distinct posts.
 
-    One pass: each row explodes into its mentions (or one null row), and the
-    row-level counts look only at the first exploded row of each input row.
+    '#' is never a separator, so a row has a mention exactly when its text
+    contains '#'; row counts come from the posts, mention counts from the
+    exploded mentions, and the two one-row aggregates meet as scalar
+    subqueries.
     """
-    exploded = posts.select(
-        "post_id",
-        F.posexplode_outer(F.when(has_hash(text_col), mention_array(text_col))).alias("pos", "hashtag"))
-    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    return exploded.agg(
-        F.count(F.when(first, 1)).alias("n_rows"),
-        F.count(F.when(F.col("pos") == 0, 1)).alias("rows_with_tag"),
-        F.count("hashtag").alias("mentions"),
-        F.count_distinct("hashtag").alias("distinct_tags"),
+    m = mentions(posts, keep=(), text_col=text_col)
+    n_mentions = m.agg(F.count(F.lit(1))).scalar()
+    n_tags = m.agg(F.count_distinct("hashtag")).scalar()
+    return posts.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(has_hash(text_col), 1)).alias("rows_with_tag"),
         F.count_distinct("post_id").alias("distinct_posts"),
-    )
+    ).select("n_rows", "rows_with_tag", n_mentions.alias("mentions"), n_tags.alias("distinct_tags"),
+             "distinct_posts")
 
 
 def distinct_posters(posts: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def expand_totals(changes: DataFrame, batches: DataFrame) -> DataFrame:
 
     The output itself holds tags x batches rows; each row is produced once.
     """
-    positions = index_batches(batches).persist()
+    positions = index_batches(batches).checkpoint()
     n_batches = positions.count()
     steps = _steps(changes, positions, max(n_batches, 1))
     rows = steps.select("hashtag", "hashtag_count", F.explode(F.sequence("a", "b")).alias("pos"))
@@ -132,7 +132,8 @@ def boards_by_batch(changes: DataFrame, batches: DataFrame | list[int], k: int =
         positions = spark.createDataFrame([(b, i) for i, b in enumerate(batches)], "batch_id long, pos long")
         n_batches, first_batch = len(batches), (batches[0] if batches else None)
     else:
-        positions = index_batches(batches).persist()
+        # Written once to the checkpoint folder: counted here, joined twice below.
+        positions = index_batches(batches).checkpoint()
         n_batches, first_batch = positions.count(), None
     if n_batches == 0:
         return spark.createDataFrame([], "batch_id long, rank int, hashtag string, hashtag_count long")
