@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators.hashtags import ranking_order
+from tagpulse.session import checkpoint_root
 
 
 # Tables with one row per batch are broadcast up to this many rows (a year of
@@ -57,6 +58,15 @@ def running_totals(counts: DataFrame, base: DataFrame | None = None) -> DataFram
     return out.select("batch_id", "hashtag", F.col("hashtag_count").cast("bigint").alias("hashtag_count"))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, its lineage cut."""
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def index_batches(batches: DataFrame) -> DataFrame:
     """Dense positions 0..B-1 of the distinct batch ids, in order.
 
@@ -111,7 +121,7 @@ def expand_totals(changes: DataFrame, batches: DataFrame) -> DataFrame:
 
     The output itself holds tags x batches rows; each row is produced once.
     """
-    positions = index_batches(batches).checkpoint()
+    positions = _materialized(index_batches(batches))
     n_batches = positions.count()
     steps = _steps(changes, positions, max(n_batches, 1))
     rows = steps.select("hashtag", "hashtag_count", F.explode(F.sequence("a", "b")).alias("pos"))
@@ -133,7 +143,7 @@ def boards_by_batch(changes: DataFrame, batches: DataFrame | list[int], k: int =
         n_batches, first_batch = len(batches), (batches[0] if batches else None)
     else:
         # Written once to the checkpoint folder: counted here, joined twice below.
-        positions = index_batches(batches).checkpoint()
+        positions = _materialized(index_batches(batches))
         n_batches, first_batch = positions.count(), None
     if n_batches == 0:
         return spark.createDataFrame([], "batch_id long, rank int, hashtag string, hashtag_count long")
