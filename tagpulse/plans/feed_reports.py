@@ -16,7 +16,7 @@ from tagpulse.operators import hashtags as H
 from tagpulse.operators import ingest as I
 from tagpulse.session import work_path
 from tagpulse.sources.sinks import read_text, write_table, write_text
-from tagpulse.sources.tables import read_table
+from tagpulse.sources.tables import read_table, spread
 
 # Micro-batch 0 of the feed tables starts here; batches are two seconds long.
 BATCH_ORIGIN = dt.datetime(2026, 3, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -27,7 +27,7 @@ def origin_micros(origin: dt.datetime = BATCH_ORIGIN) -> int:
 
 
 def _classified(spark: SparkSession, base_dir: str) -> DataFrame:
-    return I.classify(read_table(spark, base_dir, "feed_lines"))
+    return I.classify(spread(read_table(spark, base_dir, "feed_lines")))
 
 
 def feed_scan(spark: SparkSession, base_dir: str) -> DataFrame:

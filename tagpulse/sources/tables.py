@@ -83,3 +83,15 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table from ``base_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's cores when it has fewer partitions.
+
+    Small tables often arrive as one file and one row group, which would put
+    CPU-heavy per-row work (JSON parsing) on one core.  Inputs that already
+    have a partition per core are left alone, so large inputs are never
+    shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
