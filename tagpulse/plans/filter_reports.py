@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.text import pieces
 from tagpulse.operators import filters as FL
 from tagpulse.operators import hashtags as H
-from tagpulse.sources.tables import read_table
+from tagpulse.sources.tables import read_table, spread
 
 
 def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def track_rules_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 def board_kept_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts kept by each dashboard's settings, repeats counted."""
     boards, _ = FL.load_boards(track_rules_parsed(spark, base_dir))
-    kept = FL.board_matches(_posts(spark, base_dir), boards, keep=()).groupBy("board_id").agg(
+    kept = FL.board_matches(spread(_posts(spark, base_dir)), boards, keep=()).groupBy("board_id").agg(
         F.count(F.lit(1)).alias("kept"))
     return (boards.select("board_id").join(kept, "board_id", "left")
                   .select("board_id", F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept")))
@@ -57,7 +57,8 @@ def board_kept_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def board_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each dashboard's top_k tags over the posts its settings keep."""
     boards, limit = FL.load_boards(track_rules_parsed(spark, base_dir))
-    matched = FL.board_matches(_posts(spark, base_dir).where(F.col("text").contains("#")), boards, keep=())
+    posts = spread(_posts(spark, base_dir).where(F.col("text").contains("#")))
+    matched = FL.board_matches(posts, boards, keep=())
     m = (matched.select("board_id", "top_k", F.explode(pieces("text")).alias("hashtag"))
                 .where(F.col("hashtag").contains("#")))
     totals = m.groupBy("board_id", "top_k", "hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
