@@ -57,3 +57,22 @@ def test_tokens_fixture(spark):
     assert [toks[(3, p)] for p in range(1, 8)] == ["", "", "#a", "", "", "#b", ""]
     assert len([k for k in toks if k[0] == 3]) == 7
     assert [toks[(5, p)] for p in range(1, 6)] == ["#a", "#b", "", "#c", "#d"]
+
+
+def test_spread_only_small_inputs(spark):
+    from tagpulse.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert spread(many) is many
+
+
+def test_board_count_is_checked(spark, monkeypatch):
+    import pytest
+    monkeypatch.setattr(FL, "MAX_BOARDS", 2)
+    # Three made-up boards, one more than the limit set for the test.
+    rules = spark.createDataFrame([("a", "track", "#", 10), ("b", "track", "#", 10), ("c", "track", "#", 10)],
+                                  "board_id string, param string, value string, top_k long")
+    with pytest.raises(ValueError):
+        FL.load_boards(FL.parse_track_rules(rules))
