@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, mixing, simhash
+from tagpulse.llm import decontamination, mixing, secret_scan, simhash, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +32,22 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the smallest id among its near duplicates."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its fingerprint, that of a half-replaced text, and how alike they are."""
+    return winnowing.compare_with_edited(_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the secrets found in its text, as ``kind:start:end``."""
+    found = secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def count(kind):
+        return F.size(F.filter("base_spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(joined("base_spans"), 256).alias("base_sha256"), joined("secret_spans").alias("spans"))
