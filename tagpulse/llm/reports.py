@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, mixing, secret_scan, simhash, winnowing
+from tagpulse.llm import decontamination, mixing, pseudonyms, secret_scan, simhash, toxicity, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(joined("base_spans"), 256).alias("base_sha256"), joined("secret_spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is toxic; a quarter of the documents never lends its labels to training."""
+    held = toxicity.held_out(F.col("doc_id"))
+    scored = toxicity.score(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~held)
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= toxicity.REJECT_AT).cast("int").alias("predicted"))
+
+
+def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with personal data replaced; the key is an example, real runs bring their own."""
+    return pseudonyms.replace_personal_data(_table(spark, folder, "documents"), key="example key")
