@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, mixing, pseudonyms, secret_scan, simhash, toxicity, winnowing
+from tagpulse.llm import decontamination, language, mixing, pseudonyms, repeated_bytes, secret_scan, simhash, toxicity, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with personal data replaced; the key is an example, real runs bring their own."""
     return pseudonyms.replace_personal_data(_table(spark, folder, "documents"), key="example key")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, its language from text, markup, address and host."""
+    return language.page_languages(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what remains after removing strings of 50 bytes that earlier documents have."""
+    found = repeated_bytes.remove_repeated(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
