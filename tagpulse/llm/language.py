@@ -104,7 +104,8 @@ def page_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     ``labelled`` has ``doc_id``, ``text`` and ``lang``.
     """
     known = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    languages, table = _frequencies(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
+    chosen = known.select("doc_id").dropDuplicates().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    languages, table = _frequencies(known.join(F.broadcast(chosen), "doc_id"))
     if not languages:
         none = F.lit(None).cast("string")
         return pages.select(F.col("page_id").cast("long"), none.alias("lang"), F.lit(0.0).alias("confidence"), none.alias("text_lang"), none.alias("declared"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, language, mixing, pseudonyms, repeated_bytes, secret_scan, simhash, toxicity, winnowing
+from tagpulse.llm import decontamination, language, mixing, passages, pseudonyms, repeated_bytes, secret_scan, simhash, toxicity, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,12 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its passages that earlier documents have too, and those documents."""
+    docs = _table(spark, folder, "documents").select("doc_id")
+    found = passages.shared_passages(_table(spark, folder, "documents")).groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("first_id")).alias("first_ids"),
+        F.array_sort(F.collect_list(F.struct("start", "end", "first_id"))).alias("passages"))
+    return docs.join(found, "doc_id", "left").select("doc_id", F.coalesce(F.size("passages"), F.lit(0)).alias("n_passages"), "first_ids", "passages")
