@@ -33,6 +33,8 @@ LENGTH = 50
 _SEQUENCE = 8
 # Groups of passages per shuffle partition; one group is held in memory at a time.
 GROUPS = 4
+# Larger slices know more of their passages to be repeated, and pack better.
+SENT_BYTES = 8 << 20
 SPANS = "doc_id long, start long, end long"
 
 
@@ -72,11 +74,11 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 def _send(groups: int, length: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1)
+        pack = zstandard.ZstdCompressor(level=5)
         for batch in batches:
             data, offsets = byte_column(batch.column(1))
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, SENT_BYTES):
                 part, ends = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 if len(part) < length:
                     continue
@@ -87,15 +89,15 @@ def _send(groups: int, length: int):
                 fresh = np.concatenate([[True], own[1:] != own[:-1]])[:len(own)]
                 first = doc[np.maximum.accumulate(np.where(fresh, np.arange(len(own)), 0))]
                 group = (key % np.uint64(groups)).astype(np.int64)
-                order = np.argsort(group, kind="stable")
+                order = np.lexsort((start, group))  # in text order, numbers differ little and pack well
                 cuts = np.searchsorted(group[order], np.arange(groups + 1))
                 for at in range(groups):
                     own = order[cuts[at]:cuts[at + 1]]
                     if len(own):
                         lost = doc[own] > first[own]
-                        base, asked = start[own] - ends[row[own]], own[~lost]
-                        size = end[own] - start[own]
-                        sent = (doc[own], base, size.astype(np.int32), lost, _gather(part, start[asked], size[~lost]))
+                        size, asked = end[own] - start[own], own[~lost]
+                        steps = [np.diff(x[own], prepend=0) for x in (doc, start, ends[row])]
+                        sent = (*steps, size.astype(np.int32), lost, _gather(part, start[asked], size[~lost]))
                         yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([pack.compress(pickle.dumps(sent, 5))], pa.binary())],
                                                          names=["group", "passages"])
     return scan
@@ -104,16 +106,22 @@ def _send(groups: int, length: int):
 def _judge(parts: list[bytes], length: int) -> pa.RecordBatch:
     """Spans to remove among the passages of one group."""
     unpack = zstandard.ZstdDecompressor()
-    doc, base, size, lost, data = (np.concatenate(x) for x in zip(*(pickle.loads(unpack.decompress(x)) for x in parts), strict=True))
-    size = size.astype(np.int64)
+    sent = [pickle.loads(unpack.decompress(x)) for x in parts]
+    doc, start, text_start = (np.concatenate([np.cumsum(x[i]) for x in sent]) for i in range(3))
+    size, lost, data = (np.concatenate([x[i] for x in sent]) for i in range(3, 6))
+    del sent
+    base, size = start - text_start, size.astype(np.int64)
     out = [(doc[lost], base[lost], (base + size)[lost])]
     doc, base, size = doc[~lost], base[~lost], size[~lost]
     count = size - length + 1
     if len(doc):
         which = np.repeat(np.arange(len(doc)), count)
         step = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
-        at = (np.cumsum(size) - size)[which] + step
-        strings = RangeHashes(data).of(at, at + length)
+        strings, done = np.empty(len(which), np.uint64), np.concatenate([[0], np.cumsum(count)])
+        texts = np.concatenate([[0], np.cumsum(size)])
+        for a, b in slices(texts):
+            at = (texts[:-1] - texts[a])[which[done[a]:done[b]]] + step[done[a]:done[b]]
+            strings[done[a]:done[b]] = RangeHashes(data[texts[a]:texts[b]]).of(at, at + length)
         order = np.argsort(strings)
         fresh = np.flatnonzero(np.concatenate([[True], np.diff(strings[order]) != 0]))
         least = np.minimum.reduceat(doc[which[order]], fresh)
@@ -152,11 +160,19 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH) -> DataFrame:
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("doc_id", "id"))
     docs = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            packed = pa.array([packer.compress(x.as_py()) for x in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed], names=["doc_id", "text"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
-            merged, kept = [], []
+            merged, kept, sizes = [], [], []
             for text, spans in zip(batch.column(1), batch.column(2), strict=True):
-                raw, own, at, left = text.as_py(), [], 0, []
+                raw, own, at, left = unpacker.decompress(text.as_py()), [], 0, []
+                sizes.append(len(raw))
                 if spans.is_valid:
                     start, end = (spans.values.field(i).to_numpy() for i in (0, 1))
                     order = np.argsort(start)
@@ -169,9 +185,10 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 merged.append([{"start": x, "end": y} for x, y in own])
                 kept.append(b"".join([*left, raw[at:]]))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(x.as_py()) for x in batch.column(1)], pa.int64()),
+                batch.column(0), pa.array(sizes, pa.int64()),
                 pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "spans", "kept"])
 
+    docs = docs.mapInArrow(pack, "doc_id long, text binary")
     return (docs.join(spans, docs["doc_id"] == spans["id"], "left").select("doc_id", "text", "spans")
                 .mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"))
