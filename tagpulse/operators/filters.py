@@ -15,6 +15,7 @@ Per-dashboard settings come from a ``track_rules`` table; see
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,8 @@ DEFAULT_LANGUAGES = ("en",)
 DEFAULT_BOX = (-130.0, -20.0, 100.0, 50.0)
 DEFAULT_TERMS = ("#",)
 
-# The parameter names a board may set; others (such as follow) are ignored.
-KNOWN_PARAMS = ("language", "locations", "track", "combine")
-
-# Boards are configuration: their table is broadcast, and its size is checked first.
-MAX_BOARDS = 10_000
+# Boards broadcast at once; more boards are matched group by group.
+BOARDS_AT_ONCE = 10_000
 
 
 def language(langs: Sequence[str], lang_col: str = "lang") -> Column:
@@ -133,23 +131,29 @@ def _board_test(posts_lang: Column, lon: Column, lat: Column, text: Column) -> C
     return F.when(F.col("combine") == "all", all_mode).otherwise(any_mode)
 
 
-def load_boards(boards: DataFrame) -> tuple[DataFrame, int]:
-    """Parsed boards as a small local table, and their largest ``top_k``.
+def load_boards(boards: DataFrame) -> tuple[list[DataFrame], int]:
+    """Parsed boards as small local tables of at most ``BOARDS_AT_ONCE`` rows, and their largest ``top_k``."""
+    spark, groups, rows, largest = boards.sparkSession, [], [], 0
+    for row in boards.toLocalIterator():
+        rows.append(row)
+        largest = max(largest, row["top_k"] or 0)
+        if len(rows) == BOARDS_AT_ONCE:
+            groups.append(spark.createDataFrame(rows, boards.schema))
+            rows = []
+    if rows or not groups:
+        groups.append(spark.createDataFrame(rows, boards.schema))
+    return groups, largest
 
-    Boards are configuration: their number is checked against ``MAX_BOARDS``
-    before they are brought to the driver, so the broadcast has a proven size.
-    """
-    rows = boards.limit(MAX_BOARDS + 1).collect()
-    if len(rows) > MAX_BOARDS:
-        raise ValueError(f"more than {MAX_BOARDS} boards; the board filters are broadcast")
-    local = boards.sparkSession.createDataFrame(rows, boards.schema)
-    return local, max((r["top_k"] or 0 for r in rows), default=0)
+
+def board_matches(posts: DataFrame, groups: Sequence[DataFrame], keep: Sequence[str]) -> DataFrame:
+    """Pairs of (post, board) for all groups of boards that ``load_boards`` returns."""
+    return reduce(DataFrame.unionByName, (_group_matches(posts, boards, keep) for boards in groups))
 
 
-def board_matches(posts: DataFrame, boards: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _group_matches(posts: DataFrame, boards: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Pairs of (post, board) where the board's settings keep the post.
 
-    ``boards`` comes from ``load_boards``.  Boards that test the language join
+    Boards that test the language join
     on it, so a post meets only the boards of its own language; boards
     without a language test are few and meet every post.  Both board sides
     are broadcast, so the posts are never shuffled for this join, however hot

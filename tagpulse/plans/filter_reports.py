@@ -47,8 +47,9 @@ def track_rules_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def board_kept_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts kept by each dashboard's settings, repeats counted."""
-    boards, _ = FL.load_boards(track_rules_parsed(spark, base_dir))
-    kept = FL.board_matches(spread(_posts(spark, base_dir)), boards, keep=()).groupBy("board_id").agg(
+    boards = track_rules_parsed(spark, base_dir)
+    groups, _ = FL.load_boards(boards)
+    kept = FL.board_matches(spread(_posts(spark, base_dir)), groups, keep=()).groupBy("board_id").agg(
         F.count(F.lit(1)).alias("kept"))
     return (boards.select("board_id").join(kept, "board_id", "left")
                   .select("board_id", F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept")))

@@ -48,17 +48,17 @@ class EpochStore:
         return fs.exists(jpath)
 
     def last_epoch_before(self, name: str, epoch: int) -> int | None:
-        """The largest stored epoch of ``name`` below ``epoch``; None if there is none."""
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(jpath):
+        """The largest stored epoch of ``name`` below ``epoch``; None if there is none.
+
+        That is nearly always the one just before; otherwise the folder is
+        listed once and its epochs are tested from the newest down.
+        """
+        if epoch > 0 and self.exists(self.path(name, epoch - 1)):
+            return epoch - 1
+        if not self.exists_dir(self.path(name)):
             return None
-        best = None
-        for status in fs.listStatus(jpath):
-            part = status.getPath().getName()
-            if part.startswith("epoch=") and self.exists(status.getPath().toString()):
-                e = int(part[len("epoch="):])
-                if e < epoch and (best is None or e > best):
-                    best = e
-        return best
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        parts = (status.getPath().getName() for status in fs.listStatus(jpath))
+        epochs = sorted((int(x[len("epoch="):]) for x in parts if x.startswith("epoch=")), reverse=True)
+        return next((e for e in epochs if e < epoch and self.exists(self.path(name, e))), None)

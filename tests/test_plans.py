@@ -68,11 +68,13 @@ def test_spread_only_small_inputs(spark):
     assert spread(many) is many
 
 
-def test_board_count_is_checked(spark, monkeypatch):
-    import pytest
-    monkeypatch.setattr(FL, "MAX_BOARDS", 2)
-    # Three made-up boards, one more than the limit set for the test.
-    rules = spark.createDataFrame([("a", "track", "#", 10), ("b", "track", "#", 10), ("c", "track", "#", 10)],
+def test_boards_beyond_one_group_all_come_back(spark, monkeypatch):
+    # Made-up boards, more than the group size set for the test.
+    names = [f"board{i}" for i in range(7)]
+    rules = spark.createDataFrame([(x, "track", "#", 10 + i) for i, x in enumerate(names)],
                                   "board_id string, param string, value string, top_k long")
-    with pytest.raises(ValueError):
-        FL.load_boards(FL.parse_track_rules(rules))
+    posts = spark.createDataFrame([("en", 0.0, 0.0, "#a"), ("en", 0.0, 0.0, "none")], "lang string, lon double, lat double, text string")
+    monkeypatch.setattr(FL, "BOARDS_AT_ONCE", 2)
+    groups, largest = FL.load_boards(FL.parse_track_rules(rules))
+    assert len(groups) == 4 and largest == 16
+    assert sorted(r.board_id for r in FL.board_matches(posts, groups, keep=()).collect()) == names
