@@ -15,6 +15,7 @@ class EpochStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._newest: dict[str, int] = {}
 
     def path(self, name: str, epoch: int | None = None) -> str:
         base = f"{self.root}/{name}"
@@ -28,8 +29,9 @@ class EpochStore:
 
     def write(self, name: str, epoch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name, epoch))
+        self._newest[name] = epoch
 
-    def read(self, name: str, epoch: int, schema: T.StructType) -> DataFrame | None:
+    def read(self, name: str, epoch: int, schema: T.StructType | str) -> DataFrame | None:
         path = self.path(name, epoch)
         return self.spark.read.schema(schema).parquet(path) if self.exists(path) else None
 
@@ -50,11 +52,11 @@ class EpochStore:
     def last_epoch_before(self, name: str, epoch: int) -> int | None:
         """The largest stored epoch of ``name`` below ``epoch``; None if there is none.
 
-        That is nearly always the one just before; otherwise the folder is
+        That is the one this object wrote last; after a restart the folder is
         listed once and its epochs are tested from the newest down.
         """
-        if epoch > 0 and self.exists(self.path(name, epoch - 1)):
-            return epoch - 1
+        if self._newest.get(name, epoch) < epoch:
+            return self._newest[name]
         if not self.exists_dir(self.path(name)):
             return None
         jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))

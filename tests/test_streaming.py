@@ -8,6 +8,7 @@ import time
 from tagpulse.streaming import jobs as J
 from tagpulse.streaming import leaderboard as LB
 from tagpulse.streaming import relay_job as RJ
+from tagpulse.streaming import running
 
 NOW = {"availableNow": True}
 
@@ -40,6 +41,7 @@ def test_trending_batches_restart_and_failed_push(spark, scratch):
     for i, rows in enumerate(batches):
         _land(spark, rows, RELAY, landing, i)
         LB.start_trending(spark, landing, out, ckpt, send=send, trigger=NOW, max_files_per_trigger=1).awaitTermination()
+    LB.publish_newest(spark, out, send=send)
     boards = {(r.batch_id, r.rank, r.hashtag, r.hashtag_count) for r in LB.stored_boards(spark, out).collect()}
     assert boards == {(0, 1, "#a", 2), (0, 2, "#b", 1), (1, 1, "#b", 3), (1, 2, "#a", 2), (1, 3, "#c", 1),
                       (2, 1, "#b", 3), (2, 2, "#a", 2), (2, 3, "#c", 1)}
@@ -53,12 +55,41 @@ def test_trending_batches_restart_and_failed_push(spark, scratch):
     assert progress == {(0, 1, 3, 2, 2), (1, 1, 3, 2, 3), (2, 1, 0, 0, 3)}
 
 
+def test_batch_in_parts_is_published_once(spark, scratch):
+    # Relay lines made up for the test: batch 0 arrives in three files, and once more when it is published.
+    files = [[(1, 0, 1, "#a #b")], [(1, 0, 2, "#b")], [(1, 0, 3, "#b"), (1, 1, 4, "#a")], [(1, 0, 5, "#c #a")],
+             [(1, 2, 6, "none")]]
+    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    sent = []
+    for i, rows in enumerate(files):
+        _land(spark, rows, RELAY, landing, i)
+        if i in (1, 4):  # a restart between parts of a batch
+            LB.start_trending(spark, landing, out, ckpt, send=lambda b, body: sent.append(b), trigger=NOW,
+                              max_files_per_trigger=1).awaitTermination()
+    for _ in range(2):  # the second call finds nothing open
+        LB.publish_newest(spark, out, send=lambda b, body: sent.append(b))
+    assert sent == [0, 1, 2]
+    boards = sorted(tuple(r) for r in LB.stored_boards(spark, out).collect())
+    last = [(1, "#a", 3), (2, "#b", 3), (3, "#c", 1)]
+    assert boards == [(0, 1, "#b", 3), (0, 2, "#a", 1), *((b, *row) for b in (1, 2) for row in last)]
+    assert sorted(tuple(r) for r in LB.stored_progress(spark, out).collect()) == [
+        (0, 3, 4, 2, 2), (1, 2, 3, 2, 3), (2, 1, 0, 0, 3)]
+
+
+def test_hot_tag_is_counted_before_the_state(spark):
+    lines = spark.range(0, 200_000, 1, 4).selectExpr("1L stream_id", "id % 2 batch_id", "id line_no", "'#hot' value")
+    rows = running.counted_mentions(lines).collect()
+    assert len(rows) <= 2 * 2 * 8
+    assert {k: sum(r.n for r in rows if r.kind == k) for k in ("tag", "lines")} == {"tag": 200_000, "lines": 200_000}
+
+
 def test_nothing_pushed_before_first_tag(spark, scratch):
     landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     sent = []
     _land(spark, [(1, 0, 1, "no tags here")], RELAY, landing, 0)
     LB.start_trending(spark, landing, out, ckpt, send=lambda b, body: sent.append(b),
                       trigger=NOW).awaitTermination()
+    LB.publish_newest(spark, out, send=lambda b, body: sent.append(b), on_totals=lambda e, totals: sent.append(e))
     assert sent == []
     assert LB.stored_boards(spark, out).count() == 0
 
