@@ -3,6 +3,9 @@
   python -m tagpulse.streaming.cli trending --relay DIR --out DIR --checkpoint DIR [--url URL]
   python -m tagpulse.streaming.cli relay    --feed DIR  --out DIR --checkpoint DIR
   python -m tagpulse.streaming.cli totals   --relay DIR --out DIR --checkpoint DIR [--seed-from PATH]
+
+The relay leaves its lines below OUT/lines; give that folder to the other jobs as --relay.
+A trigger takes at most --max-files new files, so a backlog is worked off in parts.
 """
 
 from __future__ import annotations
@@ -43,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--out", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--interval", default="2 seconds")
+        p.add_argument("--max-files", type=int, default=1000)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = build_session(app_name=f"tagpulse-{args.job}")
@@ -51,17 +55,19 @@ def main(argv: list[str] | None = None) -> None:
         from tagpulse.streaming.leaderboard import start_trending
         send = http_sender(args.url) if args.url else None
         query = start_trending(spark, args.relay, args.out, args.checkpoint, k=args.top, send=send,
-                               console=args.console, trigger=trigger)
+                               console=args.console, trigger=trigger, max_files_per_trigger=args.max_files)
     elif args.job == "relay":
         from tagpulse.streaming.relay_job import start_relay
-        query = start_relay(spark, args.feed, args.out, args.checkpoint, trigger=trigger)
+        query = start_relay(spark, args.feed, args.out, args.checkpoint, trigger=trigger,
+                            max_files_per_trigger=args.max_files)
     else:
         from tagpulse.streaming import jobs
         seed = None
         if args.seed_from:
             seed = f"{args.out.rstrip('/')}/seed"
             jobs.write_seed(spark.read.parquet(args.seed_from), seed)
-        query = jobs.start_totals(spark, args.relay, args.out, args.checkpoint, seed_dir=seed, trigger=trigger)
+        query = jobs.start_totals(spark, args.relay, args.out, args.checkpoint, seed_dir=seed, trigger=trigger,
+                                  max_files_per_trigger=args.max_files)
     log.info("started %s", args.job)
     query.awaitTermination()
 

@@ -6,6 +6,8 @@ Per epoch (overwritten on retry):
   accepted/epoch=E        accepted lines numbered per connection, with their text
   texts/epoch=E           the accepted texts as a UTF-8 text folder, one record per
                           post followed by LF, for the line stream
+  lines/batch_id=E        the same posts as relay lines, one each, which the trending and
+                          totals jobs read as their input
   conn_counts/epoch=E     accepted lines per connection so far (one row per connection)
 Numbers continue across epochs: an epoch adds its own numbering to the counts
 its connections had after the epoch before.  Blank and no_text lines are
@@ -47,12 +49,26 @@ class RelayStep:
             self.store.write("accepted", epoch, numbered)
             accepted = self.store.read("accepted", epoch, numbered.schema)
             write_text(accepted, "text", self.store.path("texts", epoch))
+            self._write_lines(accepted, epoch)
             counts = (before.unionByName(I.accepted_per_connection(classified))
                             .groupBy("conn_id").agg(F.sum("accepted").cast("bigint").alias("accepted")))
             self.store.write("conn_counts", epoch, counts)
         finally:
             classified.unpersist()
 
+    def _write_lines(self, accepted: DataFrame, epoch: int) -> None:
+        path = f"{relay_lines_dir(self.store.root)}/batch_id={epoch}"
+        if self.store.exists(path):
+            return  # a retried epoch: a reader may have taken these files already
+        (accepted.select(F.col("conn_id").alias("stream_id"), F.col("accepted_no").alias("line_no"),
+                         F.translate("text", "\r\n", "  ").alias("value"))
+                 .write.mode("overwrite").parquet(path))
+
+
+def relay_lines_dir(out_dir: str) -> str:
+    """Where a relay job with this output folder leaves its lines for other jobs."""
+    return f"{out_dir.rstrip('/')}/lines"
+
 
 def start_relay(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
                 trigger: dict | None = None, max_files_per_trigger: int | None = None):

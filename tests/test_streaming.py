@@ -122,6 +122,21 @@ def test_relay_job_numbers_across_epochs(spark, scratch):
     assert texts == ["a", "b", "c"]
 
 
+def test_relay_feeds_the_trending_job(spark, scratch):
+    feed = "conn_id long, seq long, received_at timestamp, line binary"
+    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    # Feed lines made up for the test.
+    for i, rows in enumerate([[(7, 1, None, b'{"text":"#a\\n#b"}'), (7, 2, None, b"no json")],
+                              [(7, 3, None, b'{"text":"#b"}'), (8, 1, None, b'{"text":"plain"}')]]):
+        _land(spark, rows, feed, landing, i)
+        RJ.start_relay(spark, landing, f"{out}/relay", f"{ckpt}/relay", trigger=NOW).awaitTermination()
+        LB.start_trending(spark, RJ.relay_lines_dir(f"{out}/relay"), f"{out}/top", f"{ckpt}/top",
+                          trigger=NOW).awaitTermination()
+    LB.publish_newest(spark, f"{out}/top")
+    assert sorted(tuple(r) for r in LB.stored_boards(spark, f"{out}/top").collect()) == [
+        (0, 1, "#a", 1), (0, 2, "#b", 1), (1, 1, "#b", 2), (1, 2, "#a", 1)]
+
+
 def test_windowed_job_drops_late_rows(spark, scratch):
     posts = "post_id long, ts timestamp, received_at timestamp, batch_id long, user_id long, lang string, lon double, lat double, text string"
     import datetime as dt
