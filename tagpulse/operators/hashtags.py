@@ -146,6 +146,26 @@ def one_text_per_post(posts: DataFrame) -> DataFrame:
     return posts.groupBy("post_id").agg(pick.alias("first")).select("post_id", F.col("first.text").alias("text"))
 
 
+def related(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Per tag, the ``k`` tags that share most posts with it: ``hashtag, rank, related, posts_together``.
+
+    Rows with one ``post_id`` are one post.  Each pair of a post's tags is
+    counted once, in one order, and mirrored after the counting.  The pairs of
+    a post are bounded by the length of its text, however common its tags are.
+    """
+    tags = mentions(posts).distinct()
+    other = tags.select("post_id", F.col("hashtag").alias("related"))
+    together = (tags.join(other, "post_id").where(F.col("hashtag") < F.col("related"))
+                    .groupBy("hashtag", "related").agg(F.count(F.lit(1)).alias("posts_together")))
+    sides = F.explode(F.array(F.struct(F.col("hashtag").alias("a"), F.col("related").alias("b")),
+                              F.struct(F.col("related").alias("a"), F.col("hashtag").alias("b")))).alias("s")
+    both = together.select(sides, "posts_together").select(
+        F.col("s.a").alias("hashtag"), F.col("s.b").alias("related"), "posts_together")
+    best_first = Window.partitionBy("hashtag").orderBy(F.desc("posts_together"), F.asc("related"))
+    return (both.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+                .select("hashtag", F.col("rank").cast("int").alias("rank"), "related", "posts_together"))
+
+
 HOUR_MICROS = 3_600_000_000
 
 

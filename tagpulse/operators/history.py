@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators.hashtags import ranking_order
@@ -58,7 +58,7 @@ def running_totals(counts: DataFrame, base: DataFrame | None = None) -> DataFram
     return out.select("batch_id", "hashtag", F.col("hashtag_count").cast("bigint").alias("hashtag_count"))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint folder, its lineage cut."""
     spark = df.sparkSession
     root = checkpoint_root(spark)
@@ -101,6 +101,19 @@ def cover_nodes(steps: DataFrame, levels: int, keep: Sequence[str]) -> DataFrame
     return cands.where(valid).select(*keep, "j", "k")
 
 
+def top_by_position(steps: DataFrame, n_positions: int, k: int, best_first: Sequence[Column],
+                    keep: Sequence[str]) -> DataFrame:
+    """``pos, rank`` and the ``keep`` columns: the k best steps [a, b] at each of 0..n_positions - 1."""
+    nodes = cover_nodes(steps, max(1, (n_positions - 1).bit_length()), keep=keep)
+    node_rank = Window.partitionBy("j", "k").orderBy(*best_first)
+    best = nodes.withColumn("r", F.row_number().over(node_rank)).where(F.col("r") <= k)
+    span = F.expr("shiftleft(1L, j)")
+    last = F.least(F.col("k") * span + span - 1, F.lit(n_positions - 1))
+    leaves = best.select(*keep, F.explode(F.sequence(F.col("k") * span, last)).alias("pos"))
+    leaf_rank = Window.partitionBy("pos").orderBy(*best_first)
+    return leaves.withColumn("rank", F.row_number().over(leaf_rank)).where(F.col("rank") <= k)
+
+
 def _steps(changes: DataFrame, positions: DataFrame, n_batches: int, first_batch: int | None = None) -> DataFrame:
     """Each change as an interval [a, b] of batch positions over which it holds."""
     if first_batch is None:
@@ -121,7 +134,7 @@ def expand_totals(changes: DataFrame, batches: DataFrame) -> DataFrame:
 
     The output itself holds tags x batches rows; each row is produced once.
     """
-    positions = _materialized(index_batches(batches))
+    positions = materialized(index_batches(batches))
     n_batches = positions.count()
     steps = _steps(changes, positions, max(n_batches, 1))
     rows = steps.select("hashtag", "hashtag_count", F.explode(F.sequence("a", "b")).alias("pos"))
@@ -143,22 +156,12 @@ def boards_by_batch(changes: DataFrame, batches: DataFrame | list[int], k: int =
         n_batches, first_batch = len(batches), (batches[0] if batches else None)
     else:
         # Written once to the checkpoint folder: counted here, joined twice below.
-        positions = _materialized(index_batches(batches))
+        positions = materialized(index_batches(batches))
         n_batches, first_batch = positions.count(), None
     if n_batches == 0:
         return spark.createDataFrame([], "batch_id long, rank int, hashtag string, hashtag_count long")
-    levels = max(1, (n_batches - 1).bit_length())
     steps = _steps(changes, positions, n_batches, first_batch)
-    nodes = cover_nodes(steps, levels, keep=("hashtag", "hashtag_count"))
-    node_rank = Window.partitionBy("j", "k").orderBy(*ranking_order())
-    best = nodes.withColumn("r", F.row_number().over(node_rank)).where(F.col("r") <= k)
-    span = F.expr("shiftleft(1L, j)")
-    leaves = best.select(
-        "hashtag", "hashtag_count",
-        F.explode(F.sequence(F.col("k") * span,
-                             F.least(F.col("k") * span + span - 1, F.lit(n_batches - 1)))).alias("pos"))
-    leaf_rank = Window.partitionBy("pos").orderBy(*ranking_order())
-    boards = leaves.withColumn("rank", F.row_number().over(leaf_rank)).where(F.col("rank") <= k)
+    boards = top_by_position(steps, n_batches, k, ranking_order(), ("hashtag", "hashtag_count"))
     return (boards.join(small(positions, n_batches), "pos")
                   .select("batch_id", F.col("rank").cast("int").alias("rank"), "hashtag",
                           F.col("hashtag_count").cast("bigint").alias("hashtag_count")))

@@ -7,6 +7,8 @@ so one scan and one parse serve accepted posts, rejects and counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,16 +61,16 @@ def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "accepted")
 
 
-def accepted_texts(classified: DataFrame) -> DataFrame:
-    """``conn_id, seq, text`` of accepted lines; the text is kept as it is."""
-    return accepted(classified).select("conn_id", "seq", R.text_of(F.col("record")).alias("text"))
+def accepted_texts(classified: DataFrame, keep: Sequence[str] = ("conn_id", "seq")) -> DataFrame:
+    """The ``keep`` columns and ``text`` of accepted lines; the text is kept as it is."""
+    return accepted(classified).select(*keep, R.text_of(F.col("record")).alias("text"))
 
 
-def parse_posts(classified: DataFrame) -> DataFrame:
+def parse_posts(classified: DataFrame, keep: Sequence[str] = ("conn_id", "seq")) -> DataFrame:
     """Typed posts from accepted lines; a field of the wrong JSON type reads as null."""
     rec = F.col("record")
     return accepted(classified).select(
-        "conn_id", "seq",
+        *keep,
         R.integer_field(rec, "$.id").alias("post_id"),
         R.created_at(rec).alias("created_at"),
         R.integer_field(rec, "$.user.id").alias("user_id"),
@@ -102,7 +104,12 @@ def accepted_numbers(classified: DataFrame, chunk: int = NUMBERING_CHUNK) -> Dat
     over earlier chunks, then lines are numbered inside their chunk.  No task
     ever holds more than one chunk of a connection.
     """
-    acc = accepted(classified).select("conn_id", "seq", F.floor((F.col("seq") - 1) / chunk).alias("chunk"))
+    return numbered(accepted(classified), chunk)
+
+
+def numbered(lines: DataFrame, chunk: int = NUMBERING_CHUNK) -> DataFrame:
+    """``accepted_numbers`` of lines already known to be accepted; reads them twice."""
+    acc = lines.select("conn_id", "seq", F.floor((F.col("seq") - 1) / chunk).alias("chunk"))
     per_chunk = acc.groupBy("conn_id", "chunk").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("conn_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select("conn_id", "chunk",

@@ -22,6 +22,8 @@ POST_COLUMNS = ("post_id", "ts", "received_at", "batch_id", "user_id", "lang", "
 # lang, lon, lat and text, each ascending with nulls first.
 EARLIEST_ORDER = ("received_at", "batch_id", "user_id", "lang", "lon", "lat", "text", "ts")
 
+MERGE_ORDER = ("received_at", "batch_id", "ts", "user_id", "lang", "lon", "lat", "text")
+
 
 def merge_deliveries(existing: DataFrame | None, posts: DataFrame) -> DataFrame:
     """``POST_COLUMNS + copies``: every distinct delivered row with its copy count."""
@@ -39,6 +41,21 @@ def posts_table(deliveries: DataFrame) -> DataFrame:
                       F.col("deliveries").cast("bigint").alias("deliveries"))
 
 
+def merge_posts(table: DataFrame | None, deliveries: DataFrame) -> DataFrame:
+    """A posts table (``POST_COLUMNS``, one row per post) with further deliveries merged in.
+
+    A post keeps its delivery with the smallest received_at, then batch_id, ts,
+    user_id, lang, lon, lat and text, nulls first.  The smallest row does not
+    depend on order or repetition, so parts can be merged in any order and again.
+    """
+    rows = deliveries.select(*POST_COLUMNS)
+    if table is not None:
+        rows = table.select(*POST_COLUMNS).unionByName(rows)
+    first = F.min(F.struct(*MERGE_ORDER)).alias("first")
+    return rows.groupBy("post_id").agg(first).select(
+        "post_id", *[F.col(f"first.{c}").alias(c) for c in POST_COLUMNS if c != "post_id"])
+
+
 def start_totals(prior: DataFrame) -> DataFrame:
     """A totals table from saved totals: ``hashtag, hashtag_count, last_batch_id``."""
     return prior.select("hashtag", F.col("hashtag_count").cast("bigint").alias("hashtag_count"),

@@ -77,8 +77,13 @@ def accepted_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def accepted_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each accepted line with its running number in its connection."""
-    return I.accepted_numbers(_classified(spark, base_dir))
+    """Each accepted line with its running number in its connection.
+
+    Numbering reads its input twice, so the keys of accepted lines are stored first and
+    the feed is parsed once.
+    """
+    keys = I.accepted(_classified(spark, base_dir)).select("conn_id", "seq")
+    return I.numbered(write_table(keys, work_path(spark, "accepted-keys")))
 
 
 def text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,9 +138,12 @@ def feed_to_leaderboard(spark: SparkSession, base_dir: str, k: int = 10) -> Data
     declared schema, and the top-ten snapshot is stored; the snapshot is returned.
     """
     out = work_path(spark, "feed-leaderboard")
-    classified = _classified(spark, base_dir)
-    write_table(I.rejects(classified), f"{out}/rejects")
-    posts = write_table(I.parse_posts(classified), f"{out}/posts")
+    classified = _classified(spark, base_dir).persist()
+    try:
+        write_table(I.rejects(classified), f"{out}/rejects")
+        posts = write_table(I.parse_posts(classified), f"{out}/posts")
+    finally:
+        classified.unpersist()
     kept = posts.where(FL.default_spec())
     top = H.top_k(H.hashtag_counts(H.mentions(kept, keep=())), k)
     return write_table(top, f"{out}/snapshot")

@@ -94,6 +94,11 @@ def rising_hashtags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
                          "hashtag_count", "previous_count", "growth")
 
 
+def related_hashtags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per tag, the ten tags that most often share a post with it: further terms worth tracking."""
+    return H.related(read_table(spark, base_dir, "posts"), k)
+
+
 # DuckDB statements of what the reports above return, over views named after
 # the tables.  They state the rules independently of the Spark plans, as tests.
 MENTIONS_CTE_SQL = """
@@ -196,3 +201,12 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, hashtag, hashtag_count, prev
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY growth DESC, hashtag) AS rank FROM g)
 WHERE rank <= 10
 """
+
+RELATED_HASHTAGS_SQL = MENTIONS_CTE_SQL + """
+, t AS (SELECT DISTINCT post_id, hashtag FROM m),
+pairs AS (SELECT a.hashtag, b.hashtag AS related, count(*) AS posts_together
+          FROM t a JOIN t b ON a.post_id = b.post_id AND a.hashtag <> b.hashtag GROUP BY 1, 2)
+SELECT hashtag, CAST(rank AS INTEGER) AS rank, related, posts_together FROM (
+  SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY posts_together DESC, related) AS rank FROM pairs)
+WHERE rank <= 10
+"""

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagpulse.operators import hashtags as H
 from tagpulse.operators import history as HI
+from tagpulse.operators import ingest as I
 from tagpulse.operators import upserts as U
+from tagpulse.plans.feed_reports import origin_micros
 from tagpulse.session import work_path
 from tagpulse.sources.sinks import write_table
-from tagpulse.sources.tables import read_table
+from tagpulse.sources.tables import read_table, spread
 
 
 def posts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -19,6 +22,25 @@ def posts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(U.posts_table(deliveries), f"{out}/posts")
 
 
+def feed_into_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw feed's accepted posts merged into the stored posts table, one row per post.
+
+    Lines that cannot be processed go to a quarantine table; accepted lines
+    without an integer id have no key to merge by and are left out.
+    """
+    out = work_path(spark, "feed-into-posts")
+    table = write_table(U.merge_posts(None, read_table(spark, base_dir, "posts")), f"{out}/posts")
+    classified = I.classify(spread(read_table(spark, base_dir, "feed_lines"))).persist()
+    try:
+        write_table(I.rejects(classified), f"{out}/rejects")
+        arrived = (I.parse_posts(classified, keep=("received_at",)).where(F.col("post_id").isNotNull())
+                    .withColumnRenamed("created_at", "ts")
+                    .withColumn("batch_id", I.batch_of("received_at", origin_micros())))
+        return write_table(U.merge_posts(table, arrived), f"{out}/merged")
+    finally:
+        classified.unpersist()
+
+
 def totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Saved totals with every micro-batch of posts merged in."""
     out = work_path(spark, "totals-upsert")

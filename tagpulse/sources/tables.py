@@ -65,6 +65,22 @@ DOCUMENTS = T.StructType([
     T.StructField("n_chars", T.LongType()),
 ])
 
+RELAY_ORIGINS = T.StructType([
+    T.StructField("stream_id", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("post_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("lang", T.StringType()),
+])
+
+STORED_BOARDS = T.StructType([
+    T.StructField("stored_seq", T.LongType()),
+    T.StructField("board_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("labels", T.ArrayType(T.StringType())),
+    T.StructField("counts", T.ArrayType(T.LongType())),
+])
+
 SCHEMAS = {
     "posts": POSTS,
     "feed_lines": FEED_LINES,
@@ -72,6 +88,8 @@ SCHEMAS = {
     "snapshot_log": SNAPSHOT_LOG,
     "track_rules": TRACK_RULES,
     "prior_totals": PRIOR_TOTALS,
+    "relay_origins": RELAY_ORIGINS,
+    "stored_boards": STORED_BOARDS,
     "documents": DOCUMENTS,
 }
 

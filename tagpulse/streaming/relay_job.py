@@ -6,12 +6,16 @@ Per epoch (overwritten on retry):
   accepted/epoch=E        accepted lines numbered per connection, with their text
   texts/epoch=E           the accepted texts as a UTF-8 text folder, one record per
                           post followed by LF, for the line stream
-  lines/batch_id=E        the same posts as relay lines, one each, which the trending and
+  lines/epoch=E           the same posts as relay lines, one each, which the trending and
                           totals jobs read as their input
   conn_counts/epoch=E     accepted lines per connection so far (one row per connection)
 Numbers continue across epochs: an epoch adds its own numbering to the counts
 its connections had after the epoch before.  Blank and no_text lines are
 skipped silently; no bad line stops the job.
+
+A relay line's ``batch_id`` is the epoch that forwarded it, or, where the job is
+given an origin, the two-second step in which the feed line arrived; then the
+boards of the trending job do not depend on how lines fall into triggers.
 """
 
 from __future__ import annotations
@@ -29,13 +33,16 @@ CONN_COUNTS = T.StructType([T.StructField("conn_id", T.LongType()), T.StructFiel
 
 
 class RelayStep:
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, origin_micros: int | None = None):
+        self.origin_micros = origin_micros
         self.spark = spark
         self.store = EpochStore(spark, out_dir)
 
     def __call__(self, feed: DataFrame, epoch: int) -> None:
         epoch = int(epoch)
-        classified = I.classify(feed).persist()
+        batch = (F.lit(epoch).cast("bigint") if self.origin_micros is None
+                 else I.batch_of("received_at", self.origin_micros))
+        classified = I.classify(feed).withColumn("batch_id", batch).persist()
         try:
             self.store.write("rejects", epoch, I.rejects(classified))
             e = self.store.last_epoch_before("conn_counts", epoch)
@@ -45,22 +52,22 @@ class RelayStep:
                         .join(before.withColumnRenamed("accepted", "_before"), "conn_id", "left")
                         .select("conn_id", "seq",
                                 (F.col("accepted_no") + F.coalesce("_before", F.lit(0))).alias("accepted_no"))
-                        .join(I.accepted_texts(classified), ["conn_id", "seq"]))
+                        .join(I.accepted_texts(classified, ("conn_id", "seq", "batch_id")), ["conn_id", "seq"]))
             self.store.write("accepted", epoch, numbered)
             accepted = self.store.read("accepted", epoch, numbered.schema)
             write_text(accepted, "text", self.store.path("texts", epoch))
             self._write_lines(accepted, epoch)
             counts = (before.unionByName(I.accepted_per_connection(classified))
                             .groupBy("conn_id").agg(F.sum("accepted").cast("bigint").alias("accepted")))
-            self.store.write("conn_counts", epoch, counts)
+            self.store.write_state("conn_counts", epoch, counts)
         finally:
             classified.unpersist()
 
     def _write_lines(self, accepted: DataFrame, epoch: int) -> None:
-        path = f"{relay_lines_dir(self.store.root)}/batch_id={epoch}"
+        path = f"{relay_lines_dir(self.store.root)}/epoch={epoch}"
         if self.store.exists(path):
             return  # a retried epoch: a reader may have taken these files already
-        (accepted.select(F.col("conn_id").alias("stream_id"), F.col("accepted_no").alias("line_no"),
+        (accepted.select(F.col("conn_id").alias("stream_id"), "batch_id", F.col("accepted_no").alias("line_no"),
                          F.translate("text", "\r\n", "  ").alias("value"))
                  .write.mode("overwrite").parquet(path))
 
@@ -71,10 +78,11 @@ def relay_lines_dir(out_dir: str) -> str:
 
 
 def start_relay(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
-                trigger: dict | None = None, max_files_per_trigger: int | None = None):
+                trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                origin_micros: int | None = None):
     """Start the relay over feed files landing in ``feed_dir``."""
     writer = (feed_stream(spark, feed_dir, max_files_per_trigger).writeStream
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(RelayStep(spark, out_dir)))
+              .option("checkpointLocation", checkpoint_dir).foreachBatch(RelayStep(spark, out_dir, origin_micros)))
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
 
 

@@ -16,6 +16,7 @@ class EpochStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._newest: dict[str, int] = {}
+        self._states: dict[str, list[int]] = {}
 
     def path(self, name: str, epoch: int | None = None) -> str:
         base = f"{self.root}/{name}"
@@ -31,6 +32,21 @@ class EpochStore:
         df.write.mode("overwrite").parquet(self.path(name, epoch))
         self._newest[name] = epoch
 
+    def write_state(self, name: str, epoch: int, df: DataFrame) -> None:
+        """``write`` for state that only the next epoch reads.
+
+        The newest two are kept, as a retried epoch starts from the one before it.
+        Only folders that this object has written are removed.
+        """
+        self.write(name, epoch, df)
+        mine = self._states.setdefault(name, [])
+        if epoch not in mine:
+            mine.append(epoch)
+        mine.sort()
+        while len(mine) > 2:
+            jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name, mine.pop(0)))
+            jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
     def read(self, name: str, epoch: int, schema: T.StructType | str) -> DataFrame | None:
         path = self.path(name, epoch)
         return self.spark.read.schema(schema).parquet(path) if self.exists(path) else None

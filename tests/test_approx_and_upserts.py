@@ -1,3 +1,4 @@
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -9,7 +10,8 @@ from tagpulse.operators import sketches as SK
 from tagpulse.operators import upserts as U
 from tagpulse.plans import approx_reports as AR
 from tagpulse.plans import upsert_reports as UR
-from tests.oracle import assert_same, rows_of
+from tests import feed_oracle
+from tests.oracle import assert_same, norm, rows_of
 
 
 def _true_counts(spark, base):
@@ -98,3 +100,27 @@ def test_totals_merge_per_batch_with_retries(spark, data_root):
         table = spark.createDataFrame(table.collect(), table.schema)
     once = U.merge_totals(U.start_totals(prior), counts)
     assert Counter(rows_of(table)) == Counter(rows_of(once))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_merged_into_posts(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    rows = [tuple(norm(x) for x in r) for r in spark.read.parquet(f"{base}/posts.parquet").select(*U.POST_COLUMNS).collect()]
+    for r in spark.read.parquet(f"{base}/feed_lines.parquet").collect():
+        outcome, value = feed_oracle.classify(bytes(r.line))
+        if outcome != "accepted" or feed_oracle.post_fields(value)[0] is None:
+            continue
+        post_id, ts, user_id, lang, lon, lat, text = feed_oracle.post_fields(value)
+        at = norm(r.received_at)
+        batch = (at - dt.datetime(2026, 3, 2)) // dt.timedelta(seconds=2)
+        rows.append((post_id, ts, at, batch, user_id, lang, norm(lon), norm(lat), text))
+    order = [U.POST_COLUMNS.index(c) for c in U.MERGE_ORDER]
+
+    def place(row):
+        fields = (row[i].encode() if isinstance(row[i], str) else row[i] for i in order)
+        return tuple((f is not None, f) if f is not None else (False,) for f in fields)
+    best = {}
+    for row in rows:
+        if row[0] not in best or place(row) < place(best[row[0]]):
+            best[row[0]] = row
+    assert Counter(rows_of(UR.feed_into_posts(spark, base))) == Counter(best.values())
