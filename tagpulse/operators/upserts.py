@@ -62,6 +62,13 @@ def start_totals(prior: DataFrame) -> DataFrame:
                         F.lit(None).cast("bigint").alias("last_batch_id"))
 
 
+def add_counts(table: DataFrame, counts: DataFrame) -> DataFrame:
+    """``table`` with ``batch_id, hashtag, n`` counts that it does not hold yet added in."""
+    fresh = counts.select("hashtag", F.col("n").alias("hashtag_count"), F.col("batch_id").alias("last_batch_id"))
+    return table.unionByName(fresh).groupBy("hashtag").agg(
+        F.sum("hashtag_count").cast("bigint").alias("hashtag_count"), F.max("last_batch_id").alias("last_batch_id"))
+
+
 def merge_totals(table: DataFrame, counts: DataFrame) -> DataFrame:
     """Merge ``batch_id, hashtag, n`` counts of one or more micro-batches into ``table``."""
     last = table.select("hashtag", F.col("last_batch_id").alias("_last"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tagpulse.operators import hashtags as H
 from tagpulse.operators import history as HI
 from tagpulse.sources.tables import read_table
 
+WATERMARK_DELAY = 10 * 60 * 1_000_000  # microseconds
 
 def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "posts")
@@ -76,7 +78,14 @@ FROM boards GROUP BY hashtag
 """
 
 
-def windowed_trending(posts: DataFrame, delay_micros: int = 10 * 60 * 1_000_000) -> DataFrame:
+def watermarks(posts: DataFrame, delay_micros: int = WATERMARK_DELAY) -> DataFrame:
+    """``batch_id, watermark``: the largest ts of all earlier batches minus the delay, in microseconds."""
+    per_batch = posts.groupBy("batch_id").agg(F.max(F.unix_micros("ts")).alias("max_ts"))
+    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return per_batch.select("batch_id", (F.max("max_ts").over(before) - F.lit(delay_micros)).alias("watermark"))
+
+
+def windowed_trending(posts: DataFrame, delay_micros: int = WATERMARK_DELAY) -> DataFrame:
     """Hourly counts by posting time with the streaming watermark rule, as a table.
 
     The watermark of batch b is the largest ts of all earlier batches minus
@@ -85,11 +94,7 @@ def windowed_trending(posts: DataFrame, delay_micros: int = 10 * 60 * 1_000_000)
     the time span, not the volume); adaptive execution broadcasts it when its
     measured size allows and joins it normally otherwise.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-    per_batch = posts.groupBy("batch_id").agg(F.max(F.unix_micros("ts")).alias("max_ts"))
-    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch_id", (F.max("max_ts").over(before) - F.lit(delay_micros)).alias("watermark"))
+    marks = watermarks(posts, delay_micros)
     m = H.mentions(posts, keep=("batch_id", "ts"))
     start = H.utc_hour("ts")
     kept = (m.join(marks, "batch_id")

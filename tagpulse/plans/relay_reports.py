@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagpulse.operators import hashtags as H
 from tagpulse.operators import history as HI
 from tagpulse.operators import sketches as SK
+from tagpulse.operators import velocity as V
 from tagpulse.sources.tables import read_table
 
 
@@ -49,6 +50,12 @@ def batch_snapshots(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
     return folded.select("batch_id", F.col("s.hashtag").alias("labels"), F.col("s.hashtag_count").alias("counts"))
 
 
+def trending_velocity(spark: SparkSession, base_dir: str, n: int = V.WINDOW_BATCHES, k: int = 10) -> DataFrame:
+    """After every batch, the tags that gained most in the last n batches over the n before."""
+    lines = _lines(spark, base_dir)
+    return V.rising_by_batch(HI.batch_counts(relay_mentions(lines)), lines.select("batch_id"), n, k)
+
+
 def batch_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = _lines(spark, base_dir)
     per_lines = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
@@ -124,3 +131,17 @@ RECOVERED_TOTALS_SQL = _RELAY_MENTIONS_SQL + """
 SELECT hashtag, CAST(sum(n) AS BIGINT) AS hashtag_count FROM (
   SELECT hashtag, 1 AS n FROM m UNION ALL SELECT hashtag, hashtag_count AS n FROM prior_totals) GROUP BY hashtag
 """
+
+TRENDING_VELOCITY_SQL = """
+WITH m AS (SELECT batch_id, unnest(string_split(value, ' ')) AS hashtag FROM relay_lines),
+c AS (SELECT batch_id, hashtag, count(*) AS n FROM m WHERE contains(hashtag, '#') GROUP BY 1, 2),
+b AS (SELECT DISTINCT batch_id FROM relay_lines),
+sums AS (SELECT b.batch_id, c.hashtag,
+                CAST(coalesce(sum(n) FILTER (c.batch_id > b.batch_id - 150), 0) AS BIGINT) AS recent_count,
+                CAST(coalesce(sum(n) FILTER (c.batch_id <= b.batch_id - 150), 0) AS BIGINT) AS previous_count
+         FROM b JOIN c ON c.batch_id BETWEEN b.batch_id - 299 AND b.batch_id GROUP BY 1, 2)
+SELECT batch_id, CAST(rank AS INTEGER) AS rank, hashtag, recent_count, previous_count,
+       recent_count - previous_count AS growth
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY recent_count - previous_count DESC, hashtag) AS rank
+      FROM sums WHERE recent_count > previous_count) WHERE rank <= 10
+"""

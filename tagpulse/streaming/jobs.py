@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagpulse.functions.text import has_hash, pieces
 from tagpulse.operators import hashtags as H
+from tagpulse.operators import history as HI
 from tagpulse.operators import ingest as I
 from tagpulse.operators import sketches as SK
-from tagpulse.streaming.readers import feed_stream, posts_stream, relay_stream, state_partitions
+from tagpulse.operators import upserts as U
+from tagpulse.streaming.readers import feed_stream, posts_stream, relay_stream, setting, state_partitions
 from tagpulse.streaming.store import EpochStore
 
 TOTALS = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("hashtag_count", T.LongType())])
+TOTALS_TABLE = T.StructType([*TOTALS.fields, T.StructField("last_batch_id", T.LongType())])
 SEED_BATCH = -1
 
 
@@ -81,6 +85,33 @@ def final_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return (changes.groupBy("hashtag").agg(F.max_by("hashtag_count", "epoch").alias("hashtag_count")))
 
 
+def start_totals_table(spark: SparkSession, posts_dir: str, prior: DataFrame, out_dir: str, checkpoint_dir: str,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """A totals table that starts from saved totals; each micro-batch of posts is merged in.
+
+    Every epoch stores the table of the epoch before with its own counts added, so a
+    retried epoch replaces its table instead of adding twice.
+    """
+    store = EpochStore(spark, out_dir)
+
+    def step(posts: DataFrame, epoch: int) -> None:
+        last = store.last_epoch_before("totals", epoch)
+        table = U.start_totals(prior) if last is None else store.read("totals", last, TOTALS_TABLE)
+        counts = HI.batch_counts(H.mentions(posts, keep=("batch_id",)))
+        store.write_state("totals", epoch, U.add_counts(table, counts))
+
+    writer = (posts_stream(spark, posts_dir, max_files_per_trigger).writeStream
+              .option("checkpointLocation", checkpoint_dir).foreachBatch(step))
+    return _trigger(writer, trigger).start()
+
+
+def totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest stored totals table: ``hashtag, hashtag_count, last_batch_id``."""
+    store = EpochStore(spark, out_dir)
+    last = store.last_epoch_before("totals", 1 << 62)
+    return spark.createDataFrame([], TOTALS_TABLE) if last is None else store.read("totals", last, TOTALS_TABLE)
+
+
 def start_approx_top(spark: SparkSession, relay_dir: str, out_dir: str, checkpoint_dir: str,
                      k: int = SK.COUNTERS, trigger: dict | None = None, max_files_per_trigger: int | None = None,
                      partitions: int | None = None):
@@ -122,20 +153,26 @@ def start_windowed(spark: SparkSession, posts_dir: str, out_dir: str, checkpoint
 
     Rows whose hour has closed behind the watermark are dropped, and a
     window's state is evicted once the watermark passes its end.  Changed
-    counts are stored per epoch (update mode).  Spark judges a late row
-    against the watermark of the trigger before the current one, so a row
-    may be kept for one trigger longer than the per-batch rule of
-    ``plans.history_reports.windowed_trending`` would keep it.
+    counts are stored per epoch (update mode).  A trigger's watermark is the
+    largest ``ts`` of all earlier triggers minus ``delay``: posts without a tag
+    move it too.
     """
     posts = posts_stream(spark, posts_dir, max_files_per_trigger).withWatermark("ts", delay)
-    m = H.mentions(posts, keep=("ts",))
+    # Spark moves filters that do not name ``ts`` below the watermark, where the rows they
+    # drop would not advance it.
+    tagged = posts.where(F.col("ts").isNull() | F.coalesce(has_hash("text"), F.lit(False)))
+    texts = tagged.select("ts", F.coalesce("text", F.lit("")).alias("text"))
+    m = texts.select("ts", F.explode(pieces("text")).alias("hashtag")).where(F.col("hashtag").contains("#"))
     counts = (m.groupBy(F.window("ts", "1 hour"), "hashtag")
                .agg(F.count(F.lit(1)).alias("hashtag_count"))
                .select(F.col("window.start").alias("window_start"), "hashtag", "hashtag_count"))
     store = EpochStore(spark, out_dir)
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
                     .foreachBatch(lambda df, epoch: store.write("windows", epoch, df)))
-    return _start(spark, writer, trigger, partitions)
+    # With a single stateful step, late rows can be judged by the trigger's own watermark
+    # instead of the one before.
+    with setting(spark, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
+        return _start(spark, writer, trigger, partitions)
 
 
 def windowed_result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -34,6 +34,17 @@ def posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return table_stream(spark, "posts", path, max_files_per_trigger)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Start a query under one session setting, which is restored after."""
+    old = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None):
     """Start a stateful query with ``n`` state partitions.
@@ -44,10 +55,5 @@ def state_partitions(spark: SparkSession, n: int | None):
     if not n:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(int(n)))
-    try:
+    with setting(spark, "spark.sql.shuffle.partitions", str(int(n))):
         yield
-    finally:
-        spark.conf.set(key, old)

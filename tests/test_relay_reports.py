@@ -8,6 +8,7 @@ CASES = [
     (RR.changed_totals_by_batch, RR.CHANGED_TOTALS_SQL),
     (RR.trending_top, RR.TRENDING_TOP_SQL),
     (RR.stream_top, RR.STREAM_TOP_SQL),
+    (RR.trending_velocity, RR.TRENDING_VELOCITY_SQL),
     (RR.batch_progress, RR.BATCH_PROGRESS_SQL),
     (RR.recovered_totals, RR.RECOVERED_TOTALS_SQL),
 ]

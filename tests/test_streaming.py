@@ -142,12 +142,11 @@ def test_windowed_job_drops_late_rows(spark, scratch):
     import datetime as dt
     t = lambda h, m: dt.datetime(2026, 3, 2, h, m)
     landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    # Posts made up for the test: batch 1 moves the watermark past 01:00; two batches
-    # later a row from hour 0 arrives.  Spark judges late rows against the
-    # watermark of the trigger before, so the late row comes after a quiet batch.
+    # Posts made up for the test: a post without text moves the watermark past 01:00, and
+    # the next batch brings a row from hour 0.
     _land(spark, [(1, t(0, 30), t(0, 30), 0, 1, "en", None, None, "#a")], posts, landing, 0)
-    _land(spark, [(2, t(1, 15), t(1, 15), 1, 1, "en", None, None, "#a")], posts, landing, 1)
-    _land(spark, [(5, t(1, 16), t(1, 16), 2, 1, "en", None, None, "plain")], posts, landing, 2)
+    _land(spark, [(2, t(1, 5), t(1, 5), 1, 1, "en", None, None, "#a")], posts, landing, 1)
+    _land(spark, [(5, t(1, 16), t(1, 16), 2, 1, "en", None, None, None)], posts, landing, 2)
     _land(spark, [(3, t(0, 50), t(1, 17), 3, 1, "en", None, None, "#a #b"),
                   (4, t(1, 20), t(1, 17), 3, 1, "en", None, None, "#b")], posts, landing, 3)
     J.start_windowed(spark, landing, out, ckpt, trigger=NOW, max_files_per_trigger=1).awaitTermination()
