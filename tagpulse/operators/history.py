@@ -102,19 +102,20 @@ def cover_nodes(steps: DataFrame, levels: int, keep: Sequence[str]) -> DataFrame
 
 
 def top_by_position(steps: DataFrame, n_positions: int, k: int, best_first: Sequence[Column],
-                    keep: Sequence[str]) -> DataFrame:
-    """``pos, rank`` and the ``keep`` columns: the k best steps [a, b] at each of 0..n_positions - 1."""
-    nodes = cover_nodes(steps, max(1, (n_positions - 1).bit_length()), keep=keep)
-    node_rank = Window.partitionBy("j", "k").orderBy(*best_first)
+                    keep: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``pos, rank``, ``by`` and ``keep``: per ``by``, the k best steps [a, b] at each of 0..n_positions - 1."""
+    nodes = cover_nodes(steps, max(1, (n_positions - 1).bit_length()), keep=(*by, *keep))
+    node_rank = Window.partitionBy(*by, "j", "k").orderBy(*best_first)
     best = nodes.withColumn("r", F.row_number().over(node_rank)).where(F.col("r") <= k)
     span = F.expr("shiftleft(1L, j)")
     last = F.least(F.col("k") * span + span - 1, F.lit(n_positions - 1))
-    leaves = best.select(*keep, F.explode(F.sequence(F.col("k") * span, last)).alias("pos"))
-    leaf_rank = Window.partitionBy("pos").orderBy(*best_first)
+    leaves = best.select(*by, *keep, F.explode(F.sequence(F.col("k") * span, last)).alias("pos"))
+    leaf_rank = Window.partitionBy(*by, "pos").orderBy(*best_first)
     return leaves.withColumn("rank", F.row_number().over(leaf_rank)).where(F.col("rank") <= k)
 
 
-def _steps(changes: DataFrame, positions: DataFrame, n_batches: int, first_batch: int | None = None) -> DataFrame:
+def _steps(changes: DataFrame, positions: DataFrame, n_batches: int, first_batch: int | None = None,
+           by: Sequence[str] = ()) -> DataFrame:
     """Each change as an interval [a, b] of batch positions over which it holds."""
     if first_batch is None:
         first_batch = positions.agg(F.min("batch_id")).first()[0]
@@ -124,7 +125,7 @@ def _steps(changes: DataFrame, positions: DataFrame, n_batches: int, first_batch
                     .where(F.col("a").isNotNull()))
     # A carried row and a change in the first batch share a = 0; the carried
     # row (smaller batch_id) comes first and is then cut off by the change.
-    nxt = Window.partitionBy("hashtag").orderBy("a", "batch_id")
+    nxt = Window.partitionBy(*by, "hashtag").orderBy("a", "batch_id")
     steps = steps.withColumn("b", F.coalesce(F.lead("a").over(nxt) - 1, F.lit(n_batches - 1)))
     return steps.where(F.col("b") >= F.col("a"))
 
@@ -141,8 +142,9 @@ def expand_totals(changes: DataFrame, batches: DataFrame) -> DataFrame:
     return rows.join(small(positions, n_batches), "pos").select("batch_id", "hashtag", "hashtag_count")
 
 
-def boards_by_batch(changes: DataFrame, batches: DataFrame | list[int], k: int = 10) -> DataFrame:
-    """Top k tags after every batch: ``batch_id, rank, hashtag, hashtag_count``.
+def boards_by_batch(changes: DataFrame, batches: DataFrame | list[int], k: int = 10,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Top k tags after every batch: ``batch_id, rank, hashtag, hashtag_count``, after any ``by`` columns.
 
     ``changes`` holds ``batch_id, hashtag, hashtag_count``: a tag's total from
     that batch on.  Rows whose batch_id lies before every batch of
@@ -159,11 +161,11 @@ def boards_by_batch(changes: DataFrame, batches: DataFrame | list[int], k: int =
         positions = materialized(index_batches(batches))
         n_batches, first_batch = positions.count(), None
     if n_batches == 0:
-        return spark.createDataFrame([], "batch_id long, rank int, hashtag string, hashtag_count long")
-    steps = _steps(changes, positions, n_batches, first_batch)
-    boards = top_by_position(steps, n_batches, k, ranking_order(), ("hashtag", "hashtag_count"))
+        return changes.limit(0).select(*by, "batch_id", F.lit(0).alias("rank"), "hashtag", "hashtag_count")
+    steps = _steps(changes, positions, n_batches, first_batch, by)
+    boards = top_by_position(steps, n_batches, k, ranking_order(), ("hashtag", "hashtag_count"), by)
     return (boards.join(small(positions, n_batches), "pos")
-                  .select("batch_id", F.col("rank").cast("int").alias("rank"), "hashtag",
+                  .select(*by, "batch_id", F.col("rank").cast("int").alias("rank"), "hashtag",
                           F.col("hashtag_count").cast("bigint").alias("hashtag_count")))
 
 

@@ -85,9 +85,13 @@ def summarize(mention_df: DataFrame, k: int = COUNTERS, fan_in: int = FAN_IN) ->
     return merge_summaries(level, k, fan_in)
 
 
-def merge_summaries(summaries: DataFrame, k: int = COUNTERS, fan_in: int = FAN_IN) -> DataFrame:
-    """Merge summaries (one per partition) into one, fan_in at a time."""
-    groups = summaries.rdd.getNumPartitions()
+def merge_summaries(summaries: DataFrame, k: int = COUNTERS, fan_in: int = FAN_IN,
+                    partitions: int | None = None) -> DataFrame:
+    """Merge summaries (one per partition) into one, fan_in at a time.
+
+    Pass ``partitions`` where it is known: asking Spark for it runs the shuffles before it.
+    """
+    groups = partitions or summaries.rdd.getNumPartitions()
     level = summaries.withColumn("g", F.spark_partition_id().cast("bigint"))
     while True:
         groups = max(1, -(-groups // fan_in))

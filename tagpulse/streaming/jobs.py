@@ -130,7 +130,7 @@ def start_approx_top(spark: SparkSession, relay_dir: str, out_dir: str, checkpoi
         if prev is None and epoch > 0:
             e = store.last_epoch_before("summary", epoch)
             prev = store.read("summary", e, schema) if e is not None else None
-        merged = fresh if prev is None else SK.merge_summaries(fresh.unionByName(prev).coalesce(1), k)
+        merged = fresh if prev is None else SK.merge_summaries(fresh.unionByName(prev).coalesce(1), k, partitions=1)
         store.write_state("summary", epoch, merged)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
