@@ -145,3 +145,12 @@ SELECT batch_id, CAST(rank AS INTEGER) AS rank, hashtag, recent_count, previous_
 FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY recent_count - previous_count DESC, hashtag) AS rank
       FROM sums WHERE recent_count > previous_count) WHERE rank <= 10
 """
+
+LANGUAGE_BOARDS_SQL = """
+WITH m AS (SELECT o.lang, o.user_id, unnest(string_split(l.value, ' ')) AS hashtag
+           FROM relay_lines l LEFT JOIN relay_origins o USING (stream_id, line_no)),
+t AS (SELECT lang, hashtag, count(*) AS hashtag_count, count(DISTINCT user_id) AS authors
+      FROM m WHERE contains(hashtag, '#') GROUP BY 1, 2)
+SELECT lang, CAST(rank AS INTEGER) AS rank, hashtag, hashtag_count, authors FROM (
+  SELECT *, row_number() OVER (PARTITION BY lang ORDER BY hashtag_count DESC, hashtag) AS rank FROM t) WHERE rank <= 10
+"""
