@@ -26,8 +26,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The seven line outcomes, in the order they are tested.
-OUTCOMES = ("bad_utf8", "blank", "bad_json", "not_object", "no_text", "text_not_string", "accepted")
 # Outcomes that go to the quarantine table; blank and no_text are skipped silently.
 REJECT_REASONS = ("bad_utf8", "bad_json", "not_object", "text_not_string")
 SKIPPED = ("blank", "no_text")

@@ -27,8 +27,6 @@ from pyspark.sql import types as T
 from tagpulse.functions import forms as FM
 from tagpulse.operators import hashtags as H
 
-STATUSES = ("ok", "missing_field", "bad_list", "length_mismatch")
-
 
 def empty_labels() -> Column:
     return F.array().cast(T.ArrayType(T.StringType()))

@@ -9,7 +9,6 @@ local folder is taken, as tests need.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,14 +67,3 @@ def work_path(spark: SparkSession, label: str) -> str:
     """A new, unique path below the checkpoint root for one run's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tagpulse/{label}-{uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir(path: str) -> str:
-    """Create a local folder (for local paths only) and return it."""
-    if is_local_path(path):
-        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
-    return path

@@ -2,6 +2,7 @@
 
 Posts arrive in batch order.  The newest batch may come in parts, so it stays open until
 posts of a later one arrive; ``publish_newest`` publishes it when no more input is to come.
+Posts that arrive for a batch already published count with the one that is open.
 Per step (two per epoch: the epoch itself and a closing one):
   totals/epoch=S    each board's totals over all published batches
   open/epoch=S      kept mentions of the batch still open
@@ -86,7 +87,9 @@ class Dashboards:
     def _publish(self, counts: DataFrame, step: int, closing: bool = False) -> None:
         opened, known = (self.store.last_epoch_before(x, step) for x in ("open", "totals"))
         if opened is not None:
-            counts = (counts.unionByName(self.store.read("open", opened, COUNTS))
+            still_open = self.store.read("open", opened, COUNTS)
+            oldest = still_open.agg(F.max("batch_id")).scalar()
+            counts = (counts.withColumn("batch_id", F.greatest("batch_id", oldest)).unionByName(still_open)
                             .groupBy(*BOARD, "batch_id", "hashtag").agg(F.sum("n").alias("n")))
         counts = counts.persist()
         try:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagpulse.functions.text import pieces
+from tagpulse.functions.text import mention_array
 from tagpulse.operators import hashtags as H
 from tagpulse.streaming.readers import relay_stream, table_stream
 from tagpulse.streaming.store import EpochStore
@@ -44,7 +44,7 @@ class LanguageStep:
         return fresh if last is None else fresh.unionByName(self.store.read(name, last, schema))
 
     def __call__(self, rows: DataFrame, epoch: int) -> None:
-        tags = F.filter(pieces("value", line_breaks=False), lambda p: p.contains("#"))
+        tags = mention_array("value", line_breaks=False)
         lines = rows.where("is_line").select(*KEY, F.coalesce(tags, F.array().cast("array<string>")).alias("tags"))
         lines = self._with_kept(lines, "waiting", epoch, LINES)
         origins = self._with_kept(rows.where("NOT is_line").select(*KEY, "user_id", "lang"), "early", epoch, ORIGINS)

@@ -49,3 +49,16 @@ def test_updates_match_brute_force(spark, data_root, scratch, scale):
     got = Counter((r.board_id, r.batch_id, tuple(r.labels), tuple(r.counts)) for r in DB.stored_updates(spark, scratch).collect())
     assert got == Counter(_updates_by_hand(boards, rows))
     assert set(sent) <= {b["board_id"] for b in boards} and sent
+
+
+def test_late_posts_count_with_the_open_batch(spark, scratch):
+    # Rules and posts made up for the test.
+    rules = spark.createDataFrame([("x", "track", "#", 2)], "board_id string, param string, value string, top_k long")
+    columns = "batch_id long, lang string, lon double, lat double, text string"
+    step = DB.Dashboards(spark, scratch, rules)
+    for epoch, rows in enumerate([[(0, "#a"), (1, "#b")], [(0, "#b"), (2, "none")], [(3, "#c #c #c")]]):
+        step(spark.createDataFrame([(b, None, None, None, text) for b, text in rows], columns), epoch)
+    step.close()
+    step.close()
+    assert sorted((r.batch_id, r.labels, r.counts) for r in DB.stored_updates(spark, scratch).collect()) == [
+        (0, ["#a"], [1]), (1, ["#b", "#a"], [2, 1]), (3, ["#c", "#b"], [3, 2])]
