@@ -24,11 +24,12 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-
 ADDRESS = rf"(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9./-])(?:(?:1[789]|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]([./])[0-3][0-9]\1(?:1[789]|20)[0-9]{2})(?![0-9]|[./-][0-9])"
 SECURITY = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9]|-[0-9])"
-CARD = r"(?<![0-9.])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 PHONE = (r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\)\x20?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
          r"|(?<![0-9+])\+[1-9][0-9]{0,2}(?:[ .-]?\(?[0-9]{2,5}\)?){2,4}(?![0-9])")
+# A card number ends before a phone number, social security number or date that follows other digits.
+CARD = rf"(?<![0-9.])[0-9](?:(?![ -](?:{PHONE}|{SECURITY}|[12][0-9]{{3}}-[01][0-9]-[0-3][0-9](?![0-9])))[ -]?[0-9]){{12,18}}(?![0-9])"
 _ANY = "|".join(x.replace(r"([./])", r"(?:\.)").replace(r"\1", r"\.") for x in (EMAIL, ADDRESS, DATE)) + "|" + "|".join(
-    [DATE.replace(r"([./])", "/").replace(r"\1", "/"), SECURITY, CARD, PHONE])
+    [DATE.replace(r"([./])", "/").replace(r"\1", "/"), SECURITY, PHONE, CARD])
 # Digits and letters move only within their group, which keeps area codes and the like valid.
 _GROUPS = ("01", "23456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _FREE = ("0123456789",)

@@ -55,3 +55,13 @@ def test_other_columns_and_empty_table(spark):
     found = replace_personal_data(docs, "k")
     assert found.columns == docs.columns and len({r.text for r in found.collect()}) == 1
     assert replace_personal_data(docs.limit(0), "k").count() == 0
+
+
+def test_numbers_beside_other_numbers_are_replaced(spark):
+    values = ["415-555-2671", "123-45-6789", "1987-02-28", "4111 1111 1111 1111"]
+    texts = values[:3] + [f"{x} 94103" for x in values[:3]] + [f"94103 {x}" for x in values[:3]] + ["415-555-2671 415-555-2672", " ".join(values)]
+    rows = {r.doc_id: r.text for r in replace_personal_data(documents(spark, texts), "k").collect()}
+    for i, value in enumerate(values[:3]):
+        assert rows[i] != value and rows[3 + i] == f"{rows[i]} 94103" and rows[6 + i] == f"94103 {rows[i]}"
+    assert rows[9].startswith(rows[0] + " ") and "415-555-2672" not in rows[9]
+    assert rows[10].startswith(" ".join(rows[i] for i in range(3))) and values[3] not in rows[10]
