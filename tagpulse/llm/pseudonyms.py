@@ -5,7 +5,8 @@ network addresses and dates are found by pattern and validated (check digit,
 calendar).  Each is replaced by another value of its format, permuted by a keyed
 Feistel network: equal values get equal pseudonyms in all documents, however
 they are punctuated, and different values get different ones.  Card numbers keep
-a right check digit, dates stay dates between 1700 and 2099.
+a right check digit, dates stay dates between 1700 and 2099.  Slashed dates are
+read as month/day/year, or as day/month/year if the first number is over 12.
 
 Whoever holds the key can undo the permutation, so keep it secret.  Null texts
 stay null; texts without personal data stay as they are.
@@ -78,15 +79,33 @@ def _check_digit(payload: Column) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Another day between 1700 and 2099; 146,097 days are 189 x 773, so both parts can be moved in turn."""
-    forms = {r"^[0-9]{4}-": "yyyy-MM-dd", r"^..\.": "dd.MM.yyyy", r"^../[0-3][0-9]/": "MM/dd/yyyy"}
+    """Another day between 1700 and 2099; 146,097 days are 189 x 773, so both parts can be moved in turn.
+
+    Day-first slashed dates move among the 88,497 = 9 x 9833 days after the 12th of a month, so that they stay day-first.
+    """
+    forms = {r"^[0-9]{4}-": "yyyy-MM-dd", r"^..\.": "dd.MM.yyyy", r"^(?:0.|1[0-2])/": "MM/dd/yyyy", r"^(?:1[3-9]|[23].)/": "dd/MM/yyyy"}
     first, out = F.lit("1700-01-01").cast("date"), value
+
+    def late_days(month):
+        """Days after the 12th in the months before ``month``, counted from 1700."""
+        return F.datediff(F.add_months(first, month), first) - 12 * month
+
+    def late_day(number):
+        near = (number * 4800 / 88497).cast("int")
+        month = F.array_max(F.filter(F.array(near - 1, near, near + 1), lambda m: late_days(m) <= number))
+        return F.transform(F.array(month), lambda m: number + 12 * (m + 1))[0]
+
     for pattern, form in forms.items():
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first).cast("long")
-        start = F.struct(F.floor(day / 773).alias("a"), (day % 773).alias("b"))
+        date = F.try_to_timestamp(value, F.lit(form)).cast("date")
+        day, high, low = F.datediff(date, first).cast("long"), 189, 773
+        if form == "dd/MM/yyyy":
+            day, high, low = day - 12 * (12 * (F.year(date) - 1700) + F.month(date)), 9, 9833
+        start = F.struct(F.floor(day / low).alias("a"), (day % low).alias("b"))
         moved = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS // 2)), start, lambda s, i: F.transform(
-            F.array((s["a"] + _number(key, F.lit("a"), i, s["b"])) % 189), lambda a: F.struct(
-                a.alias("a"), ((s["b"] + _number(key, F.lit("b"), i, a)) % 773).alias("b")))[0], lambda s: s["a"] * 773 + s["b"])
+            F.array((s["a"] + _number(key, F.lit("a"), i, s["b"])) % high), lambda a: F.struct(
+                a.alias("a"), ((s["b"] + _number(key, F.lit("b"), i, a)) % low).alias("b")))[0], lambda s: s["a"] * low + s["b"])
+        if form == "dd/MM/yyyy":
+            moved = F.transform(F.array(moved), late_day)[0]
         out = F.when(value.rlike(pattern), F.coalesce(F.date_format(F.date_add(first, moved.cast("int")), form), value)).otherwise(out)
     return out
 

@@ -65,3 +65,11 @@ def test_numbers_beside_other_numbers_are_replaced(spark):
         assert rows[i] != value and rows[3 + i] == f"{rows[i]} 94103" and rows[6 + i] == f"94103 {rows[i]}"
     assert rows[9].startswith(rows[0] + " ") and "415-555-2672" not in rows[9]
     assert rows[10].startswith(" ".join(rows[i] for i in range(3))) and values[3] not in rows[10]
+
+
+def test_day_first_dates_stay_day_first_and_one_to_one(spark):
+    days = spark.range(146097).select(F.date_add(F.lit("1700-01-01").cast("date"), F.col("id").cast("int")).alias("x"))
+    late = days.where("day(x) > 12 and year(x) between 1980 and 1999").select(F.date_format("x", "dd/MM/yyyy").alias("x"))
+    found = [(r.x, r.y) for r in late.select("x", pseudonym(F.col("x"), "k").alias("y")).collect()]
+    assert len({y for _, y in found}) == len(found) and sum(x == y for x, y in found) < 5
+    assert all(datetime.datetime.strptime(y, "%d/%m/%Y").day > 12 for _, y in found)
