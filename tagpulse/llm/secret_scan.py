@@ -4,8 +4,8 @@ Known shapes are assignments to names like ``password`` or ``api_key``, access
 keys that start with ``AKIA``, and long hexadecimal strings.
 
 Further strings of ``MIN_RANDOM`` or more characters are tested.  Their encoding
-is inferred from their characters (hexadecimal, one-case letters, letters and
-digits of one case, or base 64) and gives the alphabet.  A random string must
+is inferred from their characters (hexadecimal, one-case letters, base 32, letters
+and digits of one or both cases, or a form of base 64) and gives the alphabet.  A random string must
 stand three tests against that alphabet: chi-squared for even use of its
 symbols, runs above and below its middle, and correlation of neighbours.
 
@@ -43,15 +43,21 @@ LETTERS = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60,
 DIGIT, SIGN = 10, 10
 # Per mille of capitals among the letters of names that mix capitals and small letters.
 CAPITAL = 150
+_BOTH_CASES = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 _ALPHABETS = {
     r"^[0-9a-f]+$": "0123456789abcdef",
     r"^[0-9A-F]+$": "0123456789ABCDEF",
     r"^[a-z]+$": "abcdefghijklmnopqrstuvwxyz",
     r"^[A-Z]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    r"^[a-z2-7]+$": "abcdefghijklmnopqrstuvwxyz234567",
+    r"^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     r"^[a-z0-9]+$": "abcdefghijklmnopqrstuvwxyz0123456789",
     r"^[A-Z0-9]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    r"^[A-Za-z0-9]+$": _BOTH_CASES,
+    r"^[A-Za-z0-9+/]+$": _BOTH_CASES + "+/",
+    r"^[A-Za-z0-9_-]+$": _BOTH_CASES + "-_",
 }
-_BASE_64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
+_ALL_SIGNS = _BOTH_CASES + "+/-_"
 
 
 def _tail(z: Column) -> Column:
@@ -66,13 +72,11 @@ def _sum(values: Column, term) -> Column:
 
 def looks_random(token: Column) -> Column:
     """The bound on the chance that ordinary text looks like ``token``; 1 if a randomness test fails."""
-    alphabet = F.coalesce(*(F.when(token.rlike(x), F.lit(y)) for x, y in _ALPHABETS.items()), F.lit(_BASE_64))
     letters = F.array(*(F.lit(math.log(x / 1000)) for x in LETTERS))
-    mixed = token.rlike("[a-z]") & token.rlike("[A-Z]")
 
     def tests(x):
         """x: the token's characters, their places in the alphabet and the sizes of both."""
-        n, k, places = x["n"], x["k"], x["places"]
+        n, k, places, mixed = x["n"], x["k"], x["places"], x["mixed"]
         uses = _sum(F.sequence(F.lit(1), x["k"].cast("int")), lambda s: F.pow(F.size(F.filter(places, lambda p: p == s)), F.lit(2)))
         free = k - 1
         cube = F.pow(F.greatest(uses * k / n - n, F.lit(0.0)) / free, F.lit(1 / 3))  # Wilson and Hilferty
@@ -83,22 +87,34 @@ def looks_random(token: Column) -> Column:
         sides = 2 * high * (n - high)
         spread = sides * (sides - n) / (n * n * (n - 1))
         runs = F.when(spread > 0, 2 * _tail(F.abs(changes - sides / n) / F.sqrt(spread))).otherwise(F.lit(0.0))
-        mean = _sum(places, lambda p: p) / n
-        varied = _sum(places, lambda p: F.pow(p - mean, F.lit(2)))
-        together = _sum(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean))
+        # Sums of products, so that no step over the characters computes the mean again.
+        total = _sum(places, lambda p: p)
+        mean = total / n
+        varied = _sum(places, lambda p: p * p) - total * total / n
+        together = _sum(pairs, lambda p: p["a"] * p["b"]) - mean * (2 * total - places[0] - F.element_at(places, -1)) + (n - 1) * mean * mean
         serial = F.when(varied > 0, 2 * _tail(F.abs(together / varied + 1 / n) * F.sqrt(n))).otherwise(F.lit(0.0))
         usual = _sum(x["characters"], lambda c: (
             F.when(c.rlike("[a-z]"), letters[F.ascii(c) - 97] + F.when(mixed, math.log(1 - CAPITAL / 1000)).otherwise(0.0))
              .when(c.rlike("[A-Z]"), letters[F.ascii(c) - 65] + F.when(mixed, math.log(CAPITAL / 1000)).otherwise(0.0))
              .when(c.rlike("[0-9]"), math.log(DIGIT / 1000)).otherwise(math.log(SIGN / 1000))))
         chance = F.exp(F.least(usual + n * F.log(k), F.lit(0.0)))
-        return F.when(token.rlike("[^0-9/_-]") & (F.least(even, runs, serial) >= REJECT), chance).otherwise(F.lit(1.0))
+        return F.when(x["worded"] & (F.least(even, runs, serial) >= REJECT), chance).otherwise(F.lit(1.0))
 
-    characters = F.split(token, "")
-    facts = F.struct(F.length(token).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k"),
-                     F.transform(characters, lambda c: F.instr(alphabet, c)).alias("places"),
-                     characters.alias("characters"))
-    return F.transform(F.array(facts), tests)[0]
+    def once(value, then):
+        """``then`` of a value that is computed once, not for every character."""
+        return F.transform(F.array(value), then)[0]
+
+    def facts(x):
+        token, alphabet = x["token"], x["alphabet"]
+        return F.struct(F.length(token).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k"),
+                        F.transform(x["characters"], lambda c: F.instr(alphabet, c)).alias("places"), x["characters"].alias("characters"),
+                        (token.rlike("[a-z]") & token.rlike("[A-Z]")).alias("mixed"), token.rlike("[^0-9/_-]").alias("worded"))
+
+    def parts(token):
+        alphabet = F.coalesce(*(F.when(token.rlike(x), F.lit(y)) for x, y in _ALPHABETS.items()), F.lit(_ALL_SIGNS))
+        return F.struct(token.alias("token"), alphabet.alias("alphabet"), F.split(token, "").alias("characters"))
+
+    return once(token, lambda t: once(parts(t), lambda x: once(facts(x), tests)))
 
 
 def _scan(documents: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.llm.secret_scan import find_secrets, mask_secrets
@@ -73,3 +74,14 @@ def test_clashing_columns_repeated_rows_and_empty_table(spark):
     assert [len(r.base_spans) for r in find_secrets(docs).collect()] == [1, 1]
     assert mask_secrets(docs).columns == docs.columns and mask_secrets(docs).first().base_spans == 1
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [(20, 100, 700, 1624)])
+def test_random_strings_of_any_length(spark, sizes):
+    rng = random.Random(2)
+    both = string.ascii_letters + string.digits
+    alphabets = [both, both + "+/", both + "-_", string.ascii_uppercase + "234567"]
+    secrets = ["".join(rng.choices(x, k=size)) for size in sizes for x in alphabets for _ in range(4)]
+    found = {r.doc_id for r in find_secrets(documents(spark, [f"see {x} here" for x in secrets])).where(F.size("secret_spans") > 0).collect()}
+    for i in range(0, len(secrets), 16):
+        assert len(found & set(range(i, i + 16))) >= 13, len(secrets[i])
