@@ -6,10 +6,14 @@ result with one row per document (or page), unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, language, mixing, passages, pseudonyms, repeated_bytes, secret_scan, simhash, toxicity, winnowing
+from tagpulse.llm import (byte_pairs, decontamination, language, mixing, passages, pseudonyms, repeated_bytes, secret_scan, simhash,
+                          token_alignment, toxicity, vector_codes, winnowing)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +89,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.array_sort(F.collect_set("first_id")).alias("first_ids"),
         F.array_sort(F.collect_list(F.struct("start", "end", "first_id"))).alias("passages"))
     return docs.join(found, "doc_id", "left").select("doc_id", F.coalesce(F.size("passages"), F.lit(0)).alias("n_passages"), "first_ids", "passages")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its code, how far the code is off, and the same added up over its label."""
+    encoded, books = vector_codes.compress(_table(spark, folder, "embeddings"))
+    components = ",".join(str(x) for book in books for entry in book.tolist() for x in entry)
+    by_label = encoded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    return encoded.join(by_label, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def encoded_texts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, digests of its token ids and of the text that they give back.
+
+    ``tokenizers`` is the folder of vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"),
+                          F.sha2("text_bytes", 256).alias("decoded_sha256"))
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how its tokens in two vocabularies correspond, and how common these links are; ``tokenizers`` as above."""
+    files = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.aligned_tokens(_table(spark, folder, "documents"), *files)
