@@ -1,6 +1,7 @@
 """All personal data here is made up for the tests."""
 
 import datetime
+import hashlib
 import re
 
 from pyspark.sql import functions as F
@@ -22,8 +23,15 @@ VALUES = {
     "123-45-6789": r"123-\d\d-\d{4}",
     "1987-02-28": r"\d{4}-\d\d-\d\d",
     "28.02.1987": r"\d\d\.\d\d\.\d{4}",
+    "a@example.com": r"[a-z]@example\.com",
+    "4155552671": r"[2-9]\d\d[2-9]\d{6}",
+    "+49 30 1234567": r"\+49 \d\d \d{7}",
+    "5/3/1980": r"\d\d?/\d\d?/\d{4}",
+    "1980/12/25": r"\d{4}/\d\d/\d\d",
+    "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d",
+    "2001:db8::1": r"\d{4}:[a-f]{2}\d::\d",
 }
-KEPT = ["4111 1111 1111 1112", "1987-02-30", "300.1.1.1", "version 1.2.3", "in 1999", "a @ b", "12345"]
+KEPT = ["DE88 3704 0044 0532 0130 00", "std::list", "12:30", "1980/13/25", "4111 1111 1111 1112", "1987-02-30", "300.1.1.1", "version 1.2.3", "in 1999", "a @ b", "12345"]
 
 
 def test_values_keep_their_format_and_stay_linked(spark):
@@ -50,6 +58,29 @@ def test_permutations_are_one_to_one(spark):
     assert found.distinct().count() == found.count() == 1826
 
 
+def undone(value, key, group):
+    """The value whose pseudonym is ``value``: the steps of ``permute`` in plain Python, in reverse."""
+    left, right = value[:len(value) // 2], value[len(value) // 2:]
+    for step in range(8, 0, -1):
+        shifts = [int(hashlib.sha256("|".join([key, str(step), str(i), left, key]).encode()).hexdigest()[:7], 16) for i in range(len(right))]
+        left, right = "".join(group[(group.index(c) - shift) % len(group)] for c, shift in zip(right, shifts, strict=True)), left
+    return left + right
+
+
+def test_short_names_are_one_to_one_and_can_be_undone_with_the_key(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [*letters, *(x + y for x in letters for y in letters), *(x + "q" + y for x in letters for y in letters)]
+    rows = spark.createDataFrame([(x,) for x in names], "x string").select("x", permute(F.col("x"), "k", (letters,)).alias("y")).collect()
+    assert len({r.y for r in rows}) == len(names) and all(len(r.x) == len(r.y) and undone(r.y, "k", letters) == r.x for r in rows)
+
+
+def test_account_numbers_keep_right_check_digits(spark):
+    values = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "FR14 2004 1010 0505 0001 3M02 606"]  # examples from the standard
+    for row in replace_personal_data(documents(spark, values), "k").collect():
+        plain = row.text.replace(" ", "")
+        assert row.text != values[row.doc_id] and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_other_columns_and_empty_table(spark):
     docs = documents(spark, ["10.1.2.3"] * 2).withColumns({"pieces": F.lit(1), "others": F.lit(2)})
     found = replace_personal_data(docs, "k")
