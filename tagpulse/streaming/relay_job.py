@@ -64,12 +64,9 @@ class RelayStep:
             classified.unpersist()
 
     def _write_lines(self, accepted: DataFrame, epoch: int) -> None:
-        path = f"{relay_lines_dir(self.store.root)}/epoch={epoch}"
-        if self.store.exists(path):
-            return  # a retried epoch: a reader may have taken these files already
-        (accepted.select(F.col("conn_id").alias("stream_id"), "batch_id", F.col("accepted_no").alias("line_no"),
-                         F.translate("text", "\r\n", "  ").alias("value"))
-                 .write.mode("overwrite").parquet(path))
+        lines = accepted.select(F.col("conn_id").alias("stream_id"), "batch_id", F.col("accepted_no").alias("line_no"),
+                                F.translate("text", "\r\n", "  ").alias("value"))
+        self.store.publish(f"{relay_lines_dir(self.store.root)}/epoch={epoch}", lines)
 
 
 def relay_lines_dir(out_dir: str) -> str:

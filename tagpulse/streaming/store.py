@@ -47,6 +47,23 @@ class EpochStore:
             jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name, mine.pop(0)))
             jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
+    def publish(self, path: str, df: DataFrame) -> None:
+        """Write ``df`` so that a stream reading the parent folder of ``path`` sees all of its files at once, or none.
+
+        A path that was published before is left alone, as a reader may have taken its files.
+        """
+        if self.exists(path):
+            return
+        parent, _, name = path.rpartition("/")
+        staged = f"{self.root}/staged/{parent.rpartition('/')[2]}-{name}"
+        df.write.mode("overwrite").parquet(staged)
+        jvm = self.spark.sparkContext._jvm
+        source, target = (jvm.org.apache.hadoop.fs.Path(x) for x in (staged, path))
+        fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {staged} to {path}")
+
     def read(self, name: str, epoch: int, schema: T.StructType | str) -> DataFrame | None:
         path = self.path(name, epoch)
         return self.spark.read.schema(schema).parquet(path) if self.exists(path) else None
