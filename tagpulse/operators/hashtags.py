@@ -180,3 +180,17 @@ def hourly_counts(posts: DataFrame, ts_col: str = "ts") -> DataFrame:
     m = mentions(posts, keep=(ts_col,))
     return hashtag_counts(m.select(utc_hour(ts_col).alias("window_start"), "hashtag"),
                           by=("window_start",))
+
+
+def author_spread(posts: DataFrame) -> DataFrame:
+    """Per UTC hour and tag: its mentions, and the authors who use it for the first time.
+
+    Mentions are counted per author and hour first, so a tag that one busy account repeats sends few rows.
+    """
+    used = mentions(posts, keep=("user_id", "ts")).groupBy("hashtag", "user_id", utc_hour(F.col("ts")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n"))
+    hourly = used.groupBy("window_start", "hashtag").agg(F.sum("n").alias("hashtag_count"))
+    firsts = (used.groupBy("hashtag", "user_id").agg(F.min("window_start").alias("window_start"))
+                  .groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("new_authors")))
+    return hourly.join(firsts, ["window_start", "hashtag"], "left").select(
+        "window_start", "hashtag", "hashtag_count", F.coalesce("new_authors", F.lit(0)).cast("bigint").alias("new_authors"))

@@ -72,6 +72,11 @@ def hashtag_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.hourly_counts(read_table(spark, base_dir, "posts"))
 
 
+def author_tag_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tag and hour, its mentions and its new authors, to tell a spreading tag from a few busy accounts."""
+    return H.author_spread(read_table(spark, base_dir, "posts"))
+
+
 def rising_hashtags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Per UTC hour of posting time, the k tags that gained most over the hour before.
 
@@ -191,6 +196,14 @@ SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start, hashtag, co
 FROM m GROUP BY 1, 2
 """
 
+AUTHOR_TAG_SPREAD_SQL = MENTIONS_CTE_SQL + """
+, firsts AS (SELECT hashtag, floor(epoch(min(ts)) / 3600) AS hour FROM m GROUP BY hashtag, user_id),
+new AS (SELECT hashtag, hour, count(*) AS new_authors FROM firsts GROUP BY 1, 2),
+hourly AS (SELECT hashtag, floor(epoch(ts) / 3600) AS hour, count(*) AS hashtag_count FROM m GROUP BY 1, 2)
+SELECT to_timestamp(hour * 3600) AS window_start, hashtag, hashtag_count, coalesce(new_authors, 0) AS new_authors
+FROM hourly LEFT JOIN new USING (hashtag, hour)
+"""
+
 RISING_HASHTAGS_SQL = MENTIONS_CTE_SQL + """
 , hourly AS (SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start, hashtag, count(*) AS hashtag_count
              FROM m GROUP BY 1, 2),

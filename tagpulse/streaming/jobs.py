@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 from tagpulse.functions.text import has_hash, pieces
 from tagpulse.operators import hashtags as H
@@ -85,6 +86,38 @@ def final_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return (changes.groupBy("hashtag").agg(F.max_by("hashtag_count", "epoch").alias("hashtag_count")))
 
 
+def saved_totals(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Every tag's total as the state of a totals job holds it after its last complete trigger.
+
+    Reads the state store below the job's checkpoint, never the input; the job may be running or stopped.
+    """
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    return state.select("key.hashtag", F.col("value.sum").alias("hashtag_count"))
+
+
+class TotalsView(StreamingQueryListener):
+    """Renews the SQL view ``hashtags`` after every trigger of one totals job.
+
+    Add it with ``spark.streams.addListener``; ``renew`` puts the view up for a stopped job.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint_dir: str, query_id: str | None = None):
+        self.spark, self.checkpoint_dir, self.query_id = spark, checkpoint_dir, query_id
+
+    def renew(self) -> None:
+        H.register_totals(saved_totals(self.spark, self.checkpoint_dir))
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if self.query_id in (None, str(event.progress.id)):
+            self.renew()
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 def start_totals_table(spark: SparkSession, posts_dir: str, prior: DataFrame, out_dir: str, checkpoint_dir: str,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """A totals table that starts from saved totals; each micro-batch of posts is merged in.

@@ -15,6 +15,7 @@ CASES = [
     (HR.hashtag_first_seen, HR.HASHTAG_FIRST_SEEN_SQL),
     (HR.hashtag_totals_dedup, HR.HASHTAG_TOTALS_DEDUP_SQL),
     (HR.hashtag_hourly_counts, HR.HASHTAG_HOURLY_COUNTS_SQL),
+    (HR.author_tag_spread, HR.AUTHOR_TAG_SPREAD_SQL),
     (HR.rising_hashtags, HR.RISING_HASHTAGS_SQL),
     (HR.related_hashtags, HR.RELATED_HASHTAGS_SQL),
 ]
