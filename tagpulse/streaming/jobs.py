@@ -21,7 +21,7 @@ from tagpulse.operators import ingest as I
 from tagpulse.operators import sketches as SK
 from tagpulse.operators import upserts as U
 from tagpulse.streaming.readers import feed_stream, posts_stream, relay_stream, setting, state_partitions
-from tagpulse.streaming.store import EpochStore
+from tagpulse.streaming.store import EpochStore, run_length, runs_up_to
 
 TOTALS = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("hashtag_count", T.LongType())])
 TOTALS_TABLE = T.StructType([*TOTALS.fields, T.StructField("last_batch_id", T.LongType())])
@@ -118,31 +118,37 @@ class TotalsView(StreamingQueryListener):
         pass
 
 
-def start_totals_table(spark: SparkSession, posts_dir: str, prior: DataFrame, out_dir: str, checkpoint_dir: str,
-                       trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """A totals table that starts from saved totals; each micro-batch of posts is merged in.
+def add_posts(store: EpochStore, prior: DataFrame, posts: DataFrame, epoch: int) -> None:
+    """Store what the posts of one epoch add to the totals table that starts from ``prior``.
 
-    Every epoch stores the table of the epoch before with its own counts added, so a
-    retried epoch replaces its table instead of adding twice.
+    An epoch stores only its own counts; every few epochs the runs before are merged into its run
+    (see ``run_length``).  So the rows written follow the posts, not the size of the totals.  A retried
+    epoch replaces its run, and adds nothing twice.
     """
-    store = EpochStore(spark, out_dir)
+    counts = HI.batch_counts(H.mentions(posts, keep=("batch_id",)))
+    before = U.start_totals(prior) if epoch == 0 else store.spark.createDataFrame([], TOTALS_TABLE)
+    for run in runs_up_to(epoch - 1, epoch - run_length(epoch)):
+        before = before.unionByName(store.read("totals", run, TOTALS_TABLE))
+    store.write("totals", epoch, U.add_counts(before, counts))
 
-    def step(posts: DataFrame, epoch: int) -> None:
-        last = store.last_epoch_before("totals", epoch)
-        table = U.start_totals(prior) if last is None else store.read("totals", last, TOTALS_TABLE)
-        counts = HI.batch_counts(H.mentions(posts, keep=("batch_id",)))
-        store.write_state("totals", epoch, U.add_counts(table, counts))
 
+def start_totals_table(spark: SparkSession, posts_dir: str, prior: DataFrame, out_dir: str, checkpoint_dir: str,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """A totals table that starts from saved totals; each micro-batch of posts is merged in."""
+    store = EpochStore(spark, out_dir)
     writer = (posts_stream(spark, posts_dir, max_files_per_trigger).writeStream
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(step))
+              .option("checkpointLocation", checkpoint_dir).foreachBatch(lambda posts, epoch: add_posts(store, prior, posts, int(epoch))))
     return _trigger(writer, trigger).start()
 
 
 def totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest stored totals table: ``hashtag, hashtag_count, last_batch_id``."""
+    """The totals table after the newest epoch: ``hashtag, hashtag_count, last_batch_id``."""
     store = EpochStore(spark, out_dir)
     last = store.last_epoch_before("totals", 1 << 62)
-    return spark.createDataFrame([], TOTALS_TABLE) if last is None else store.read("totals", last, TOTALS_TABLE)
+    if last is None:
+        return spark.createDataFrame([], TOTALS_TABLE)
+    runs = spark.read.schema(TOTALS_TABLE).parquet(*(store.path("totals", run) for run in runs_up_to(last)))
+    return runs.groupBy("hashtag").agg(F.sum("hashtag_count").alias("hashtag_count"), F.max("last_batch_id").alias("last_batch_id"))
 
 
 def start_approx_top(spark: SparkSession, relay_dir: str, out_dir: str, checkpoint_dir: str,

@@ -11,6 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Runs of this many epochs are merged into one, and so are that many merged runs.
+MERGED = 8
+
+
+def run_length(epoch: int) -> int:
+    """How many epochs, ending with ``epoch``, the run stored at ``epoch`` covers: 1, ``MERGED``, its square and so on."""
+    length = 1
+    while (epoch + 1) % (MERGED * length) == 0:
+        length *= MERGED
+    return length
+
+
+def runs_up_to(epoch: int, after: int = -1) -> list[int]:
+    """The epochs whose runs together cover every epoch up to ``epoch``, and later than ``after``, once."""
+    runs = []
+    while epoch > after:
+        runs.append(epoch)
+        epoch -= run_length(epoch)
+    return runs
+
+
 class EpochStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
