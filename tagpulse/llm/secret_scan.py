@@ -26,7 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.llm.matches import match_spans, split_matches
+from tagpulse.llm.matches import apart, mask_spans, match_spans, once, split_matches
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -100,10 +100,6 @@ def looks_random(token: Column) -> Column:
         chance = F.exp(F.least(usual + n * F.log(k), F.lit(0.0)))
         return F.when(x["worded"] & (F.least(even, runs, serial) >= REJECT), chance).otherwise(F.lit(1.0))
 
-    def once(value, then):
-        """``then`` of a value that is computed once, not for every character."""
-        return F.transform(F.array(value), then)[0]
-
     def facts(x):
         token, alphabet = x["token"], x["alphabet"]
         return F.struct(F.length(token).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k"),
@@ -125,9 +121,7 @@ def _scan(documents: DataFrame) -> DataFrame:
     base = F.concat(match_spans(F.col("_assign"), "assign", lambda x: F.length(F.regexp_extract(x, ASSIGN, 2)) >= 8),
                     match_spans(F.col("_access"), "access"), match_spans(F.col("_hex"), "hex"))
     cut = cut.withColumns({"_base": base, "_strings": match_spans(F.col("_random"), "random")})
-    alone = F.filter("_strings", lambda x: ~F.exists("_base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    chance = F.transform(alone, lambda x: F.struct(x.alias("span"), looks_random(
-        F.substring(text, x["start"] + 1, x["end"] - x["start"])).alias("chance")))
+    chance = F.transform(apart(F.col("_strings"), F.col("_base")), lambda x: F.struct(x.alias("span"), looks_random(x["found"]).alias("chance")))
     return cut.withColumn("_tested", F.when(F.size("_strings") > 0, chance)).drop(*(f"_{x}" for x in KINDS), "_strings")
 
 
@@ -152,28 +146,20 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     most, scanned = accepted_chance(documents), _scan(documents)
     found = F.transform(F.filter(F.coalesce("_tested", F.array()), lambda x: x["chance"] <= most), lambda x: x["span"])
 
-    def in_order(a, b):
-        rank = {id(x): F.array_position(F.array(*map(F.lit, KINDS)), x["kind"]) for x in (a, b)}
-        return (F.when(a["start"] != b["start"], a["start"] - b["start"])
-                 .otherwise((rank[id(a)] - rank[id(b)]).cast("int")))
+    def in_order(spans):
+        rank = F.array(*map(F.lit, KINDS))
+        keyed = F.transform(spans, lambda x: F.struct(x["start"].alias("start"), F.array_position(rank, x["kind"]).alias("rank"),
+                                                      x["kind"].alias("kind"), x["end"].alias("end")))
+        return F.transform(F.sort_array(keyed), lambda x: F.struct(
+                               x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
 
     spans = {"base_spans": F.col("_base"), "secret_spans": F.concat("_base", found) if most else F.col("_base")}
-    return scanned.withColumns({k: F.when(F.size(v) > 1, F.array_sort(v, in_order)).otherwise(v)
-                                for k, v in spans.items()}).drop("_base", "_tested")
+    return scanned.withColumns({k: in_order(v) for k, v in spans.items()}).drop("_base", "_tested")
 
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every secret in ``text`` replaced by ``mask``; other columns and clean texts stay."""
-    def step(done, span):
-        start = F.greatest(span["start"], done["at"])
-        return F.when(span["end"] <= done["at"], done).otherwise(F.struct(
-            span["end"].alias("at"), F.concat(done["text"], F.substring(
-                F.col("text"), done["at"] + 1, start - done["at"]), F.lit(mask)).alias("text")))
-
-    masked = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                         lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
     # The other columns travel as one value, so that none can clash with the spans.
     others = [x for x in documents.columns if x != "text"]
     found = find_secrets(documents.select("text", F.struct(*others).alias("others")))
-    text = F.when(F.size("secret_spans") > 0, masked).otherwise(F.col("text"))
-    return found.select(text.alias("text"), "others.*").select(documents.columns)
+    return found.select(mask_spans(F.col("text"), F.col("secret_spans"), mask).alias("text"), "others.*").select(documents.columns)
