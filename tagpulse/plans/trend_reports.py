@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagpulse.operators import periods
+from tagpulse.operators.history import materialized
 from tagpulse.operators.spans import trend_spans
 from tagpulse.operators.terms import term_yield
 from tagpulse.plans.hashtag_reports import MENTIONS_CTE_SQL
@@ -44,3 +46,22 @@ SELECT hashtag, to_timestamp(first * 60) AS start_at, to_timestamp(last * 60 + 6
        CAST(n AS BIGINT) AS span_mentions, CAST(total AS BIGINT) AS hashtag_count
 FROM spans QUALIFY row_number() OVER (PARTITION BY hashtag ORDER BY c * everything - total * n DESC, last - first, first) = 1
 """
+
+
+def period_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten leading tags of every period that begins and ends with a quarter-hour that holds a mention."""
+    history = materialized(periods.block_counts(read_table(spark, base_dir, "posts")))
+    return periods.top_of_periods(history, periods.every_period(history))
+
+
+PERIODS_SQL = """
+WITH pieces AS (SELECT time_bucket(INTERVAL 15 MINUTE, ts) AS q, unnest(string_split(translate(text, chr(13) || chr(10), '  '), ' ')) AS hashtag
+                FROM posts WHERE text IS NOT NULL),
+counts AS (SELECT q, hashtag, count(*) AS n FROM pieces WHERE contains(hashtag, '#') GROUP BY ALL),
+quarters AS (SELECT DISTINCT q FROM counts),
+totals AS (SELECT a.q AS first, b.q AS last, hashtag, sum(n)::BIGINT AS hashtag_count
+           FROM quarters a JOIN quarters b ON a.q <= b.q JOIN counts c ON c.q BETWEEN a.q AND b.q GROUP BY ALL)
+SELECT first AS period_start, last + INTERVAL 15 MINUTE AS period_end,
+       row_number() OVER (PARTITION BY first, last ORDER BY hashtag_count DESC, hashtag)::INT AS rank, hashtag, hashtag_count
+FROM totals QUALIFY rank <= 10
+"""
