@@ -11,16 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.operators import periods as P
 from tagpulse.streaming.readers import posts_stream
-from tagpulse.streaming.store import EpochStore, run_length, runs_up_to
+from tagpulse.streaming.store import EpochStore
 
 
 def add_posts(store: EpochStore, posts: DataFrame, epoch: int) -> None:
     """Store the counts of one epoch's posts; a retried epoch replaces its run and counts nothing twice."""
-    counts = P.block_counts(posts)
-    merged = runs_up_to(epoch - 1, epoch - run_length(epoch))
-    for run in merged:
-        counts = counts.unionByName(store.read("blocks", run, P.HISTORY))
-    store.write("blocks", epoch, P.add_up(counts) if merged else counts)
+    store.write_run("blocks", epoch, P.block_counts(posts), P.add_up)
 
 
 def start_period_history(spark: SparkSession, posts_dir: str, out_dir: str, checkpoint_dir: str,
@@ -33,11 +29,7 @@ def start_period_history(spark: SparkSession, posts_dir: str, out_dir: str, chec
 
 def stored_history(spark: SparkSession, out_dir: str) -> DataFrame:
     """The history after the newest epoch: ``level, block, hashtag, n``."""
-    store = EpochStore(spark, out_dir)
-    last = store.last_epoch_before("blocks", 1 << 62)
-    if last is None:
-        return spark.createDataFrame([], P.HISTORY)
-    return P.add_up(spark.read.schema(P.HISTORY).parquet(*(store.path("blocks", run) for run in runs_up_to(last))))
+    return P.add_up(EpochStore(spark, out_dir).read_runs("blocks", P.HISTORY))
 
 
 def top_of_every_period(spark: SparkSession, out_dir: str, k: int = 10) -> DataFrame:

@@ -7,6 +7,8 @@ and readers of the whole folder see every epoch once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -89,6 +91,20 @@ class EpochStore:
         path = self.path(name, epoch)
         return self.spark.read.schema(schema).parquet(path) if self.exists(path) else None
 
+    def write_run(self, name: str, epoch: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what an epoch adds; every few epochs, ``merge`` puts the runs before and the new rows into one."""
+        runs = runs_up_to(epoch - 1, epoch - run_length(epoch))
+        for run in runs:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(self.path(name, run)))
+        self.write(name, epoch, merge(rows) if runs else rows)
+
+    def read_runs(self, name: str, schema: T.StructType | str, epoch: int | None = None) -> DataFrame:
+        """The rows of all runs up to ``epoch``, or to the newest one."""
+        if epoch is None:
+            epoch = self.last_epoch_before(name, 1 << 62)
+        paths = [self.path(name, run) for run in runs_up_to(-1 if epoch is None else epoch)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read_all(self, name: str, schema: T.StructType) -> DataFrame:
         """Every epoch of ``name``, with an ``epoch`` column."""
         full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
