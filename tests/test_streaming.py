@@ -177,3 +177,15 @@ def test_feed_scan_and_metrics_streams(spark, scratch):
                          max_files_per_trigger=1, on_metrics=lambda e, m: seen.append((e, m))).awaitTermination()
     assert {tuple(r) for r in J.per_batch_result(spark, f"{out}/metrics").collect()} == {(0, 2, 1), (1, 2, 1)}
     assert [m for _, m in seen] == [{"lines": 2, "accepted": 1}, {"lines": 2, "accepted": 1}]
+
+
+def test_totals_before_a_trigger_are_added_without_python(spark):
+    """Hundreds of thousands of tags are added in one plan; a Python call per tag would take minutes."""
+    counts = spark.createDataFrame([("tag", 3, "#a", 2), ("tag", 5, "#a", 1), ("tag", 5, "#b", 4), ("lines", 5, None, 9)],
+                                   "kind string, batch_id long, hashtag string, n long")
+    totals = spark.createDataFrame([("#a", 10), ("#a", 1), ("#c", 7)], running.TOTALS)
+    changes = running.tag_changes(counts, totals)
+    assert sorted(map(tuple, changes.collect()), key=str) == [
+        ("lines", 5, None, None, None, None, 9), ("tag", 3, "#a", 13, 2, False, None),
+        ("tag", 5, "#a", 14, 1, False, None), ("tag", 5, "#b", 4, 4, True, None)]
+    assert "Pandas" not in changes._jdf.queryExecution().toString()
