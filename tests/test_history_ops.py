@@ -68,3 +68,11 @@ def test_carried_board_rows(spark):
     got = {tuple(r) for r in HI.boards_by_batch(cdf, bdf, 2).collect()}
     assert got == {(10, 1, "#c", 6), (10, 2, "#a", 5), (11, 1, "#c", 6), (11, 2, "#a", 5),
                    (12, 1, "#b", 7), (12, 2, "#c", 6)}
+
+
+def test_complete_totals_are_written_by_all_cores(spark):
+    """A few steps hold over many batches; their size alone would send them all to one task."""
+    changes = spark.createDataFrame([(i % 7, f"#{i}", 1) for i in range(100)], "batch_id long, hashtag string, hashtag_count long")
+    full = HI.expand_totals(changes, spark.range(50).toDF("batch_id"))
+    assert full.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert full.count() == sum(50 - i % 7 for i in range(100))
