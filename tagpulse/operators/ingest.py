@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions import records as R
@@ -57,6 +57,9 @@ def classify(feed: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", R.outcome(F.col("line"), F.col("value"), F.col("record")))
 
 
+POST_FIELDS = ("post_id", "created_at", "user_id", "lang", "lon", "lat", "text")
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "accepted")
 
@@ -66,19 +69,33 @@ def accepted_texts(classified: DataFrame, keep: Sequence[str] = ("conn_id", "seq
     return accepted(classified).select(*keep, R.text_of(F.col("record")).alias("text"))
 
 
+def post_fields(record: Column) -> dict[str, Column]:
+    """The typed fields of a post; one of the wrong JSON type reads as null."""
+    return {
+        "post_id": R.integer_field(record, "$.id"),
+        "created_at": R.created_at(record),
+        "user_id": R.integer_field(record, "$.user.id"),
+        "lang": R.string_field(record, "$.lang"),
+        "lon": R.number_field(record, "$.coordinates.coordinates[0]"),
+        "lat": R.number_field(record, "$.coordinates.coordinates[1]"),
+        "text": R.text_of(record),
+    }
+
+
 def parse_posts(classified: DataFrame, keep: Sequence[str] = ("conn_id", "seq")) -> DataFrame:
-    """Typed posts from accepted lines; a field of the wrong JSON type reads as null."""
-    rec = F.col("record")
-    return accepted(classified).select(
-        *keep,
-        R.integer_field(rec, "$.id").alias("post_id"),
-        R.created_at(rec).alias("created_at"),
-        R.integer_field(rec, "$.user.id").alias("user_id"),
-        R.string_field(rec, "$.lang").alias("lang"),
-        R.number_field(rec, "$.coordinates.coordinates[0]").alias("lon"),
-        R.number_field(rec, "$.coordinates.coordinates[1]").alias("lat"),
-        R.text_of(rec).alias("text"),
-    )
+    """Typed posts from accepted lines."""
+    return accepted(classified).select(*keep, *[x.alias(name) for name, x in post_fields(F.col("record")).items()])
+
+
+def results(classified: DataFrame, keep: Sequence[str] = ("conn_id", "seq"), fields: Sequence[str] = ("text",)) -> DataFrame:
+    """``keep``, ``outcome``, the post ``fields`` of accepted lines and the ``line`` of rejected ones.
+
+    For jobs that read the classified lines several times: kept in memory, these rows take a
+    fraction of the lines with their decoded and parsed forms.
+    """
+    posts, outcome = post_fields(F.col("record")), F.col("outcome")
+    return classified.select(*keep, "outcome", F.when(outcome.isin(*R.REJECT_REASONS), F.col("line")).alias("line"),
+                             *[F.when(outcome == "accepted", posts[x]).alias(x) for x in fields])
 
 
 def rejects(classified: DataFrame) -> DataFrame:

@@ -111,10 +111,11 @@ def relay(classified: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     (numbered accepted lines with their text), and returns them read back.
     """
     spark = classified.sparkSession
-    classified = classified.persist()
+    classified = I.results(classified).persist()
     try:
         out = {"rejects": write_table(I.rejects(classified), f"{out_dir}/rejects")}
-        numbered = I.accepted_numbers(classified).join(I.accepted_texts(classified), ["conn_id", "seq"])
+        texts = I.accepted(classified).select("conn_id", "seq", "text")
+        numbered = I.accepted_numbers(classified).join(texts, ["conn_id", "seq"])
         out["accepted"] = write_table(numbered.select("conn_id", "seq", "accepted_no", "text"),
                                       f"{out_dir}/accepted")
         write_text(out["accepted"], "text", f"{out_dir}/texts")

@@ -50,10 +50,10 @@ def start_file_relay(spark: SparkSession, folder: str, out_dir: str, checkpoint_
 
     def step(lines: DataFrame, epoch: int) -> None:
         lines = lines.persist()
-        classified = I.classify(numbered_lines(lines)).persist()
+        classified = I.results(I.classify(numbered_lines(lines))).persist()
         try:
             store.write("rejects", epoch, I.rejects(classified).withColumnRenamed("seq", "line_no"))
-            accepted = I.accepted_texts(classified).join(I.accepted_numbers(classified), ["conn_id", "seq"])
+            accepted = I.accepted(classified).join(I.accepted_numbers(classified), ["conn_id", "seq"])
             store.write("accepted", epoch, accepted.select("conn_id", F.col("seq").alias("line_no"), "accepted_no", "text"))
         finally:
             classified.unpersist()

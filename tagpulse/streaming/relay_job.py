@@ -42,7 +42,7 @@ class RelayStep:
         epoch = int(epoch)
         batch = (F.lit(epoch).cast("bigint") if self.origin_micros is None
                  else I.batch_of("received_at", self.origin_micros))
-        classified = I.classify(feed).withColumn("batch_id", batch).persist()
+        classified = I.results(I.classify(feed).withColumn("batch_id", batch), ("conn_id", "seq", "batch_id")).persist()
         try:
             self.store.write("rejects", epoch, I.rejects(classified))
             e = self.store.last_epoch_before("conn_counts", epoch)
@@ -52,7 +52,7 @@ class RelayStep:
                         .join(before.withColumnRenamed("accepted", "_before"), "conn_id", "left")
                         .select("conn_id", "seq",
                                 (F.col("accepted_no") + F.coalesce("_before", F.lit(0))).alias("accepted_no"))
-                        .join(I.accepted_texts(classified, ("conn_id", "seq", "batch_id")), ["conn_id", "seq"]))
+                        .join(I.accepted(classified).select("conn_id", "seq", "batch_id", "text"), ["conn_id", "seq"]))
             self.store.write("accepted", epoch, numbered)
             accepted = self.store.read("accepted", epoch, numbered.schema)
             write_text(accepted, "text", self.store.path("texts", epoch))

@@ -156,3 +156,12 @@ def test_feed_to_leaderboard_brute_force(spark, feed):
     ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
     expected = [(i + 1, t, n) for i, (t, n) in enumerate(ranked)]
     assert sorted(rows_of(FR.feed_to_leaderboard(spark, base))) == expected
+
+
+def test_results_hold_each_line_once(spark):
+    # Feed lines made up for the test.
+    lines = [(1, 1, None, b'{"id":5,"text":"#a"}'), (1, 2, None, b"no json"), (1, 3, None, b"")]
+    classified = I.classify(spark.createDataFrame(lines, "conn_id long, seq long, received_at timestamp, line binary"))
+    rows = I.results(classified, fields=("post_id", "text"))
+    assert sorted(map(tuple, rows.collect())) == [
+        (1, 1, "accepted", None, 5, "#a"), (1, 2, "bad_json", b"no json", None, None), (1, 3, "blank", None, None, None)]
