@@ -139,10 +139,10 @@ def feed_to_leaderboard(spark: SparkSession, base_dir: str, k: int = 10) -> Data
     declared schema, and the top-ten snapshot is stored; the snapshot is returned.
     """
     out = work_path(spark, "feed-leaderboard")
-    classified = _classified(spark, base_dir).persist()
+    classified = I.results(_classified(spark, base_dir), fields=I.POST_FIELDS).persist()
     try:
         write_table(I.rejects(classified), f"{out}/rejects")
-        posts = write_table(I.parse_posts(classified), f"{out}/posts")
+        posts = write_table(I.accepted(classified).select("conn_id", "seq", *I.POST_FIELDS), f"{out}/posts")
     finally:
         classified.unpersist()
     kept = posts.where(FL.default_spec())
