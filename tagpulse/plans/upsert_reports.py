@@ -30,10 +30,11 @@ def feed_into_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     out = work_path(spark, "feed-into-posts")
     table = write_table(U.merge_posts(None, read_table(spark, base_dir, "posts")), f"{out}/posts")
-    classified = I.classify(spread(read_table(spark, base_dir, "feed_lines"))).persist()
+    classified = I.results(I.classify(spread(read_table(spark, base_dir, "feed_lines"))),
+                           ("conn_id", "seq", "received_at"), I.POST_FIELDS).persist()
     try:
         write_table(I.rejects(classified), f"{out}/rejects")
-        arrived = (I.parse_posts(classified, keep=("received_at",)).where(F.col("post_id").isNotNull())
+        arrived = (I.accepted(classified).where(F.col("post_id").isNotNull())
                     .withColumnRenamed("created_at", "ts")
                     .withColumn("batch_id", I.batch_of("received_at", origin_micros())))
         return write_table(U.merge_posts(table, arrived), f"{out}/merged")
