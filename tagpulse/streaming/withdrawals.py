@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.text import has_hash, mention_array
 from tagpulse.operators import history as HI
-from tagpulse.operators.hashtags import mentions, ranking_order
+from tagpulse.operators.hashtags import ranking_order
 from tagpulse.sources.tables import POSTS
 from tagpulse.streaming.readers import posts_stream
 from tagpulse.streaming.revisions import BOARDS
@@ -36,8 +37,13 @@ TOTALS = "hashtag string, hashtag_count long"
 BEFORE = -(1 << 62)
 
 
-def _changes(posts: DataFrame, at: Column, n: int) -> DataFrame:
-    return mentions(posts.select(at.alias("batch_id"), "text"), keep=("batch_id",)).withColumn("n", F.lit(n).cast("long"))
+def _tagged(posts: DataFrame) -> DataFrame:
+    """``post_id, batch_id, tags`` of posts with a tag: joined in this form, a post sends a fraction of its text."""
+    return posts.where(has_hash("text")).select("post_id", "batch_id", mention_array("text").alias("tags"))
+
+
+def _changes(tagged: DataFrame, at: Column, n: int) -> DataFrame:
+    return tagged.select(at.alias("batch_id"), F.explode("tags").alias("hashtag"), F.lit(n).cast("long").alias("n"))
 
 
 def _add_totals(totals: DataFrame) -> DataFrame:
@@ -63,9 +69,9 @@ def add_rows(store: EpochStore, posts: DataFrame, notices: DataFrame, epoch: int
     earlier = store.read_runs("notices", WITHDRAWN, epoch - 1)
     new = _first_notices(notices.select("post_id", F.col("batch_id").alias("noticed"))).join(earlier, "post_id", "left_anti")
     store.write_run("notices", epoch, new, _first_notices)
-    posts = posts.select(*POSTS.names).join(earlier.unionByName(new), "post_id", "left")
-    taken_back = store.read_runs("posts", POSTS, epoch - 1).join(new, "post_id")
-    counted = posts.where("noticed IS NULL OR noticed > batch_id")
+    withdrawn = store.read_runs("notices", WITHDRAWN, epoch)
+    counted = _tagged(posts).join(withdrawn, "post_id", "left").where("noticed IS NULL OR noticed > batch_id")
+    taken_back = _tagged(store.read_runs("posts", POSTS, epoch - 1)).join(new, "post_id")
     changes = (_changes(counted, F.col("batch_id"), 1)
                .unionByName(_changes(counted.where("noticed IS NOT NULL"), F.col("noticed"), -1))
                .unionByName(_changes(taken_back, F.greatest("noticed", "batch_id"), -1))
@@ -75,8 +81,11 @@ def add_rows(store: EpochStore, posts: DataFrame, notices: DataFrame, epoch: int
     store.write("boards", epoch, ranked(changes, _add_totals(store.read_runs("totals", TOTALS, epoch - 1)), k))
     sums = changes.where("hashtag IS NOT NULL").select("hashtag", F.col("n").alias("hashtag_count"))
     store.write_run("totals", epoch, _add_totals(sums), _add_totals)
-    withdrawn = store.read_runs("notices", WITHDRAWN, epoch)
-    store.write_run("posts", epoch, posts.where("noticed IS NULL").select(*POSTS.names), lambda rows: rows.join(withdrawn, "post_id", "left_anti"))
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        return rows.join(withdrawn, "post_id", "left_anti").select(*POSTS.names)
+
+    store.write_run("posts", epoch, accepted(posts), accepted)
 
 
 def start_withdrawals(spark: SparkSession, posts_dir: str, notices_dir: str, out_dir: str, checkpoint_dir: str, k: int = 10,

@@ -54,3 +54,8 @@ def test_nothing_left_to_rank(spark, scratch):
     W.add_rows(store, spark.createDataFrame([row, row], POSTS), none, 1)
     W.add_rows(store, spark.createDataFrame([(2, *row[1:3], 7, *row[4:8], None)], POSTS), spark.createDataFrame([(1, 6)], W.NOTICES), 2)
     assert [tuple(x) for x in W.boards(spark, scratch).collect()] == [(5, 1, "#a", 4)]
+
+
+def test_joins_with_notices_send_tags_instead_of_texts(spark):
+    posts = spark.createDataFrame([(1, 5, "long text #a\n#b #a"), (2, 5, "none"), (3, 6, None)], "post_id long, batch_id long, text string")
+    assert [tuple(x) for x in W._tagged(posts).collect()] == [(1, 5, ["#a", "#b", "#a"])]
