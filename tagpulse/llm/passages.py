@@ -2,11 +2,14 @@
 
 Seeds are runs of ``GRAM`` words; of every ``WINDOW`` neighbouring runs the one
 with the smallest hash is taken, so texts that share ``GRAM + WINDOW - 1`` words
-in a row share a seed.  Every occurrence of a seed is matched with the first
-document that has it and with the last one before its own, not with all others,
-so a seed in thousands of documents gives thousands of matches, not millions.
-The last one finds passages whose lines were each in different documents before,
-and so do longer seeds of ``LONG_GRAM`` words, which span such lines.
+in a row share a seed.  The places of a seed with up to ``RARE`` are all matched
+with each other.  More frequent seeds are joined with the frequent ones after them,
+also over changed words, and these longer seeds are matched in the same way.  So
+a passage made of common lines leads to all documents that have the same lines
+together.  Joined seeds as long as a passage that are still frequent stand for
+one passage with many copies: each copy is matched with the first document that
+has it and with the one before its own, not with all others, so thousands of
+copies give thousands of matches, not millions.
 
 The matches of two documents are chained: a Fenwick tree finds for each match
 the best chain that ends before it in both texts, less a cost for the gap.
@@ -23,6 +26,7 @@ that repeat an id are one document and are not compared with each other.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 from operator import eq
 
@@ -36,7 +40,7 @@ from tagpulse.session import work_path
 
 GRAM = 5
 WINDOW = 8
-LONG_GRAM = 4 * GRAM
+RARE = 16           # places of a seed that are all matched with each other
 SEED_BYTES = 1 << 19  # of text at once, so that its arrays stay in the cache
 GAP_COST = 0.05     # per word between two matches, in either text
 MOST_CHANGED = 8    # words changed, missing or added in a row that an alignment crosses
@@ -45,13 +49,15 @@ LEAST_WORDS = 30
 LEAST_SHARE = 0.8
 # Seeds in FREQUENT or more of about SAMPLE documents have their occurrences split into BLOCKS ranges of ids.
 SAMPLE = 5000
-FREQUENT = 10
+FREQUENT = RARE + 4
 BLOCKS = 16
 # Words fetched on either side of the matches of two documents, at first.
 REACH = 32
 # Ids of documents are broadcast up to this number (16 MB).
 MOST_BROADCAST = 1 << 20
 
+_SEEDS = "seed long, doc_id long, at int"
+_LINKS = "doc_id long, first_id long, at int, first_at int, seed long"
 _PLACES = "doc_id long, first_id long, low long, high long, first_low long, first_high long, starts binary"
 _PLACE_NAMES = [x.split()[0] for x in _PLACES.split(", ")]
 
@@ -72,26 +78,32 @@ def _over_windows(values: np.ndarray, window: int, best: np.ufunc) -> np.ndarray
     return best(values[:-left], values[left:]) if left else values
 
 
-def _runs(hashes: np.ndarray, count: int, apart: int = 1) -> np.ndarray:
-    """Hashes of ``count`` values each, which stand ``apart``."""
-    size = max(len(hashes) - (count - 1) * apart, 0)
+def _runs(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Hashes of ``count`` neighbouring values each."""
+    size = max(len(hashes) - count + 1, 0)
     runs = np.zeros(size, np.uint64)
     for i in range(count):
         runs *= np.uint64(0x9E3779B97F4A7C15)
-        runs += hashes[i * apart:i * apart + size]
+        runs += hashes[i:i + size]
     runs ^= runs >> np.uint64(31)
     return runs
 
 
-def _chosen(grams: np.ndarray, rows: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the runs of ``gram`` words that any ``window`` neighbouring runs of a document choose: the smallest hash."""
-    if len(grams) < window:
+def _chosen(grams: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the runs that any ``WINDOW`` neighbouring runs of a document choose: the smallest hash."""
+    if len(grams) < WINDOW:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    least = _over_windows(grams, window, np.minimum)
+    least = _over_windows(grams, WINDOW, np.minimum)
     # A hash is a seed if any window within one document chose it.
-    chosen = np.where(rows[:len(least)] == rows[gram + window - 2:], least, 0)
-    edge = np.zeros(window - 1, np.uint64)
-    at = np.flatnonzero(_over_windows(np.concatenate([edge, chosen, edge]), window, np.maximum) == grams)
+    chosen = np.where(rows[:len(least)] == rows[GRAM + WINDOW - 2:], least, 0)
+    edge = np.zeros(WINDOW - 1, np.uint64)
+    at = np.flatnonzero(_over_windows(np.concatenate([edge, chosen, edge]), WINDOW, np.maximum) == grams)
+    # Where the same few words are said over and over, the first and the last place are enough.
+    before, after = np.zeros(len(at), bool), np.zeros(len(at), bool)
+    for step in range(1, WINDOW + 1):
+        for repeated, other in ((before, np.maximum(at - step, 0)), (after, np.minimum(at + step, len(grams) - 1))):
+            repeated |= (grams[other] == grams[at]) & (rows[other] == rows[at]) & (other != at)
+    at = at[~(before & after)]
     return grams[at], at
 
 
@@ -101,38 +113,107 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for a, b in slices(offsets, SEED_BYTES):
             words, rows = _words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            grams = _runs(words, GRAM)
-            long = _runs(grams, LONG_GRAM // GRAM, GRAM)
-            seeds, at = map(np.concatenate, zip(_chosen(grams, rows, GRAM, WINDOW), _chosen(long, rows, LONG_GRAM, LONG_GRAM), strict=True))
+            seeds, at = _chosen(_runs(words, GRAM), rows)
             first = np.searchsorted(rows, rows[at])
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(ids[a:b][rows[at]]), pa.array((at - first).astype(np.int32))],
+            yield pa.RecordBatch.from_arrays([pa.array((seeds | np.uint64(1)).view(np.int64)), pa.array(ids[a:b][rows[at]]), pa.array((at - first).astype(np.int32))],
                                              names=["seed", "doc_id", "at"])
 
 
-def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of each occurrence with the first document of its seed and block and with the one before its own.
+def _link(split: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Matches among the places of each seed, which come sorted by seed, document and place.
 
-    Rows are sorted by key (seed and block), document and place; copied ones, with ~place, are only matched with, and so are those carried on.
+    Places of a seed with up to ``RARE`` are all matched with each other.  Those of other seeds are returned, without a match, to be
+    joined to longer ones; if the seed is odd, they are also matched with the first document that has it and with the one before their own.
+    Seeds that were ``split`` have more places than they show; copied rows, with ~place, are only matched with, and so are those carried on.
     """
-    kept = np.zeros((3, 0), np.int64)
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, going_on = np.zeros((3, 0), np.int64), False
+        for batch in itertools.chain(batches, [None]):
+            rows = kept if batch is None else np.concatenate([kept, _numbers(batch)], axis=1)
+            if not rows.shape[1]:
+                continue
+            edges = np.flatnonzero(np.concatenate([[True], np.diff(rows[0]) != 0, [True]]))
+            many = (np.diff(edges) > RARE) | split
+            many[0] |= going_on
+            going_on = bool(many[-1])
+            # The last seed may have more places in the next batch.
+            end = rows.shape[1] if going_on or batch is None else edges[-2]
+            kept, (key, doc, at) = rows[:, end:], rows[:, :end]
+            if not end:
+                continue
+            frequent, first = (np.repeat(x, np.diff(edges))[:end] for x in (many, edges[:-1]))
+            copied, at = at < 0, np.where(at < 0, ~at, at)
+            places = np.arange(end)
+            other_doc = (places == first) | np.concatenate([[True], np.diff(doc) != 0])
+            before = np.maximum(np.maximum.accumulate(np.where(other_doc, places, 0)) - 1, first)
+            later = np.flatnonzero(frequent & ~copied & (key & 1 == 1) & (doc != doc[first]))
+            again = later[doc[before[later]] != doc[first[later]]]
+            pairs, own = [(later, first[later]), (again, before[again])], np.flatnonzero(~frequent)
+            for back in range(1, RARE):
+                own = own[own - back >= first[own]]
+                pairs.append((own, own - back))
+            own, other = map(np.concatenate, zip(*pairs, strict=True))
+            own, other = (x[doc[own] != doc[other]] for x in (own, other))
+            yield _links(doc[own], doc[other], at[own], at[other], None)
+            if not split:
+                yield _links(doc[frequent & ~copied], None, at[frequent & ~copied], None, key[frequent & ~copied])
+            if going_on:
+                kept = rows[:, np.unique([first[-1], before[-1], places[-1]])]
+                kept[2] = np.where(kept[2] < 0, kept[2], ~kept[2])
+
+    return link
+
+
+def _numbers(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([x.to_numpy(zero_copy_only=False).astype(np.int64) for x in batch.columns])
+
+
+def _links(*columns: np.ndarray | None) -> pa.RecordBatch:
+    size, types = len(columns[0]), [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.nulls(size, kind) if x is None else pa.array(x.astype(kind.to_pandas_dtype())) for x, kind in zip(columns, types, strict=True)],
+                                      names=["doc_id", "first_id", "at", "first_at", "seed"])
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[np.ndarray]:
+    """Rows sorted by document, whose ids stand in ``column``; only the last document is carried on."""
+    kept = None
     for batch in batches:
-        rows = np.concatenate([kept, np.stack([x.to_numpy(zero_copy_only=False).astype(np.int64) for x in batch.columns])], axis=1)
-        if not rows.shape[1]:
-            continue
-        key, doc, at = rows
-        copied, at = at < 0, np.where(at < 0, ~at, at)
-        places = np.arange(len(key))
-        other_seed = np.concatenate([[True], np.diff(key) != 0])
-        other_doc = other_seed | np.concatenate([[True], np.diff(doc) != 0])
-        first = np.maximum.accumulate(np.where(other_seed, places, 0))
-        before = np.maximum(np.maximum.accumulate(np.where(other_doc, places, 0)) - 1, first)
-        later = np.flatnonzero(~copied & (doc != doc[first]))
-        again = later[doc[before[later]] != doc[first[later]]]
-        own, other = np.concatenate([later, again]), np.concatenate([first[later], before[again]])
-        yield pa.RecordBatch.from_arrays([pa.array(doc[own]), pa.array(doc[other]), pa.array(at[own].astype(np.int32)), pa.array(at[other].astype(np.int32))],
-                                         names=["doc_id", "first_id", "at", "first_at"])
-        kept = rows[:, np.unique([first[-1], before[-1], places[-1]])]
-        kept[2] = np.where(kept[2] < 0, kept[2], ~kept[2])
+        kept = _numbers(batch) if kept is None else np.concatenate([kept, _numbers(batch)], axis=1)
+        done = np.searchsorted(kept[column], kept[column, -1]) if kept.shape[1] else 0
+        if done:
+            yield kept[:, :done]
+            kept = kept[:, done:]
+    if kept is not None and kept.shape[1]:
+        yield kept
+
+
+def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Frequent seeds joined with those that follow within a passage: each with all up to another one, and with the other one alone.
+
+    Only the joined seeds that are as long as a passage are odd: documents that have one share that passage with the first of them.
+    """
+    for rows in _whole_documents(batches, 1):
+        seeds, doc, at = rows[0].view(np.uint64), rows[1], rows[2]
+        own, runs = np.arange(len(doc)), seeds.copy()
+        for step in range(1, LEAST_WORDS + WINDOW):
+            own = own[own + step < len(doc)]
+            own = own[(doc[own + step] == doc[own]) & (at[own + step] - at[own] <= LEAST_WORDS - GRAM + WINDOW)]
+            if not len(own):
+                break
+            runs[own] = _joined_hash(runs[own], seeds[own + step])
+            long = at[own + step] - at[own] >= LEAST_WORDS - GRAM
+            found = [runs[own] & ~np.uint64(1) | long.astype(np.uint64)]
+            if step > 1:
+                found.append(_joined_hash(seeds[own], seeds[own + step]) & ~np.uint64(1))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.tile(doc[own], len(found))),
+                                              pa.array(np.tile(at[own], len(found)).astype(np.int32))], names=["seed", "doc_id", "at"])
+            own = own[~long]
+
+
+def _joined_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    out = (a ^ (a >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + b
+    out *= np.uint64(0xD6E8FEB86659FD93)
+    return out ^ (out >> np.uint64(32))
 
 
 def chain(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
@@ -177,11 +258,10 @@ def _clusters(at: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where to align two documents, for matches sorted by document, first document and place; only the last document is carried on."""
-    kept = np.zeros((4, 0), np.int64)
-
-    def flush(rows):
-        out, edges = [], np.flatnonzero(np.concatenate([[True], (np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0), [True]])) if rows.shape[1] else np.zeros(1, int)
+    """Where to align two documents, for matches sorted by document, first document and place."""
+    for rows in _whole_documents(batches, 0):
+        rows = rows[:, np.concatenate([[True], np.diff(rows).any(axis=0)])]  # several seeds may give the same match
+        out, edges = [], np.flatnonzero(np.concatenate([[True], (np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0), [True]]))
         single = np.diff(edges) == 1
         docs, firsts, ats, others = rows[:, edges[:-1][single]]
         places = np.stack([ats, others], axis=1).astype(np.int32)
@@ -193,15 +273,7 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out.append((rows[0, a], rows[1, a], at[x].min(), at[x].max(), other[x].min(), other[x].max(),
                             np.stack([at[own], other[own]], axis=1).astype(np.int32).tobytes()))
         columns = [[*x, *y] for x, y in zip((docs, firsts, ats, ats, others, others, map(bytes, places)), zip(*out, strict=True) if out else [[]] * 7, strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(columns, [pa.int64()] * 6 + [pa.binary()], strict=True)], names=_PLACE_NAMES)
-
-    for batch in batches:
-        kept = np.concatenate([kept, np.stack([x.to_numpy(zero_copy_only=False).astype(np.int64) for x in batch.columns])], axis=1)
-        done = np.searchsorted(kept[0], kept[0, -1]) if kept.shape[1] else 0
-        if done:
-            yield flush(kept[:, :done])
-            kept = kept[:, done:]
-    yield flush(kept)
+        yield pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(columns, [pa.int64()] * 6 + [pa.binary()], strict=True)], names=_PLACE_NAMES)
 
 
 def _extend(a: list[int], b: list[int]) -> tuple[int, int, int]:
@@ -209,6 +281,9 @@ def _extend(a: list[int], b: list[int]) -> tuple[int, int, int]:
     i = j = equal = 0
     last_a, last_b = len(a) - AGREE, len(b) - AGREE
     while True:
+        # Long equal stretches are compared at once.
+        while i + REACH <= len(a) and a[i:i + REACH] == b[j:j + REACH]:
+            i, j, equal = i + REACH, j + REACH, equal + REACH
         while i < len(a) and j < len(b) and a[i] == b[j]:
             i, j, equal = i + 1, j + 1, equal + 1
         # The fewest words to skip after which the texts agree again.
@@ -270,29 +345,47 @@ def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [words[x:y].tobytes() for x, y in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], names=["id", "words"])
 
 
-def _matches(texts: DataFrame) -> DataFrame:
-    """``doc_id, first_id, at, first_at``: places of equal seeds in a document and an earlier one."""
-    def seeds(docs):
-        return docs.mapInArrow(_seeds, "seed long, doc_id long, at int")
-
-    # The sample only decides how the work is split; the matches are the same for any.
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(texts.count() // SAMPLE + 1)) == 0)
-    frequent = (seeds(sample).groupBy("seed").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).where(F.size("ids") >= FREQUENT)
-                             .select("seed", F.transform(F.sequence(F.lit(1), F.lit(BLOCKS - 1)), lambda i: F.get(
-                                 "ids", F.floor(i * F.size("ids") / BLOCKS).cast("int"))).alias("borders")))
-    block = F.coalesce(F.size(F.filter("borders", lambda x: x <= F.col("doc_id"))), F.lit(0))
-    key = F.xxhash64("seed", "block").alias("key")  # one column, as most of the data sent are these rows
-    rows = (seeds(texts).join(F.broadcast(frequent), "seed", "left").withColumn("block", block)
-                        .select(F.when(F.col("borders").isNull(), F.col("seed")).otherwise(key).alias("key"), "doc_id", "at"))
+def _linked(seeds: DataFrame, sample: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``_link`` returns for all ``seeds``, and the places of those that are split; the ``sample`` only decides which are."""
+    spark = seeds.sparkSession
+    frequent = (sample.groupBy("seed").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).where(F.size("ids") >= FREQUENT)
+                      .select("seed", F.transform(F.sequence(F.lit(1), F.lit(BLOCKS - 1)), lambda i: F.get(
+                          "ids", F.floor(i * F.size("ids") / BLOCKS).cast("int"))).alias("borders")))
+    path, schema = work_path(spark, "frequent-seeds"), f"{_SEEDS}, block int"
+    block = F.size(F.filter("borders", lambda x: x <= F.col("doc_id")))
+    odd = F.col("seed").bitwiseAND(F.lit(1)) == 1  # others are not matched when frequent
+    seeds.where(odd).join(F.broadcast(frequent), "seed").select("seed", "doc_id", "at", block.alias("block")).write.parquet(path)
+    split = spark.read.schema(schema).parquet(path)
     # Each block also gets the seed's first occurrence and the last one before the block.
-    place = F.struct("doc_id", "at")
-    ends = (seeds(texts).join(F.broadcast(frequent), "seed").groupBy("seed", block.alias("block"))
-                        .agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    key, place = F.xxhash64("seed", "block").bitwiseOR(F.lit(1)).alias("seed"), F.struct("doc_id", "at")
+    ends = split.groupBy("seed", "block").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     earlier = Window.partitionBy("seed").orderBy("block")
     copies = (ends.select("seed", "block", F.array(F.first("first").over(earlier), F.lag("last").over(earlier)).alias("ends"))
-                  .where("ends[1] is not null").select(key, F.explode("ends").alias("end")).select("key", "end.doc_id", F.bitwise_not("end.at")))
-    return (rows.union(copies).repartition("key").sortWithinPartitions("key", "doc_id", "at")
-                .mapInArrow(_link, "doc_id long, first_id long, at int, first_at int"))
+                  .where("ends[1] is not null").select(key, F.explode("ends").alias("end")).select("seed", "end.doc_id", F.bitwise_not("end.at")))
+
+    def link(rows, split):
+        return rows.repartition("seed").sortWithinPartitions("seed", "doc_id", "at").mapInArrow(_link(split), _LINKS)
+
+    others = seeds.join(F.broadcast(frequent.select("seed")), "seed", "left_anti")
+    return link(others, False).union(link(split.select(key, "doc_id", "at").union(copies), True)), split.select("seed", "doc_id", "at")
+
+
+def _matches(texts: DataFrame) -> DataFrame:
+    """``doc_id, first_id, at, first_at``: places of equal seeds in a document and an earlier one."""
+    spark, path, share = texts.sparkSession, work_path(texts.sparkSession, "seed-links"), texts.count() // SAMPLE + 1
+
+    def sampled(rows):
+        return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
+
+    def longer(rows):
+        return rows.repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInArrow(_longer, _SEEDS)
+
+    links, split = _linked(texts.mapInArrow(_seeds, _SEEDS), sampled(texts).mapInArrow(_seeds, _SEEDS))
+    links.write.parquet(path)
+    links = spark.read.schema(_LINKS).parquet(path)
+    frequent = links.where("first_id is null").select("seed", "doc_id", "at").union(split)
+    more, _ = _linked(longer(frequent), longer(sampled(frequent)))
+    return links.union(more).where("first_id is not null").drop("seed")
 
 
 def _aligned(places: DataFrame, texts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from tagpulse.llm.passages import GAP_COST, GRAM, _matches, chain, shared_passages
+from tagpulse.llm.passages import GAP_COST, GRAM, RARE, _matches, chain, shared_passages
 from tests.llm.samples import documents, words
 
 
@@ -100,6 +100,27 @@ def test_passages_of_two_lines_that_other_documents_have_alone(spark):
     assert {(r.doc_id, r.first_id) for r in shared_passages(documents(spark, texts)).collect()} >= expected
 
 
+def test_passages_whose_lines_stand_alone_in_many_documents(spark):
+    """Two lines with another word between them: only the two documents that have both lines share a passage."""
+    rng, texts, expected = random.Random(11), [], set()
+    for alone in (2, 30):
+        for _ in range(20):
+            lines = [words(rng, 18, 10**6) for _ in range(2)]
+            both = []
+            for _ in range(2):
+                texts += [" ".join(words(rng, 15, 10**6) + line + words(rng, 15, 10**6)) for _ in range(alone) for line in lines]
+                both.append(len(texts))
+                texts.append(" ".join([*words(rng, 15, 10**6), *lines[0], *words(rng, 1, 10**6), *lines[1], *words(rng, 15, 10**6)]))
+            expected.add((both[1], both[0]))
+    assert {(r.doc_id, r.first_id) for r in shared_passages(documents(spark, texts)).collect()} == expected
+
+
+def test_rare_seeds_are_matched_with_all_documents(spark):
+    line = words(random.Random(12), 40, 10**6)
+    found = _matches(documents(spark, [" ".join(line)] * RARE).select("doc_id", "text")).where("at = first_at")
+    assert {(r.doc_id, r.first_id) for r in found.collect()} == {(i, j) for i in range(RARE) for j in range(i)}
+
+
 def test_exact_passages_equal_a_search_of_all_texts(spark):
     """Without changed words, every run of 40 words that an earlier document has is covered, and nothing else but shorter passages."""
     rng = random.Random(9)
