@@ -43,14 +43,20 @@ BOARD = ("board_id", "top_k")
 def board_updates(totals: DataFrame, counts: DataFrame, largest: int) -> DataFrame:
     """``UPDATES``: where the boards of ``totals`` change as the batches of ``counts`` are added.
 
-    Only a board's old leaderboard and the tags mentioned since can be on its new ones.
+    Only a board's old leaderboard and the tags mentioned since can be on its new ones.  Totals never
+    fall, so a tag stays off a full board until its total reaches that of the board's old last place.
     """
     old = H.top_k_per(totals, BOARD, F.col("top_k"), largest).withColumn("batch_id", F.lit(CARRIED_BATCH).cast("bigint"))
     in_order = Window.partitionBy("board_id", "hashtag").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     before = totals.select("board_id", "hashtag", F.col("hashtag_count").alias("before"))
+    # Null for boards with free places.  The null-safe join adds no filter to ``old``, so Spark ranks the totals once for all its uses.
+    last_place = old.groupBy(F.col("board_id").alias("b"), F.col("top_k").alias("k")).agg(
+        F.max(F.when(F.col("rank") == F.col("top_k"), F.col("hashtag_count"))).alias("last_place"))
     changed = (counts.withColumn("so_far", F.sum("n").over(in_order)).join(before, ["board_id", "hashtag"], "left")
                      .select(*BOARD, "hashtag", (F.col("so_far") + F.coalesce("before", F.lit(0))).alias("hashtag_count"),
-                             "batch_id"))
+                             "batch_id")
+                     .join(F.broadcast(last_place), F.col("board_id").eqNullSafe(F.col("b")) & F.col("top_k").eqNullSafe(F.col("k")), "left")
+                     .where("last_place IS NULL OR hashtag_count >= last_place").drop("b", "k", "last_place"))
     boards = HI.boards_by_batch(changed.unionByName(old.drop("rank")), counts.select("batch_id"), largest, BOARD)
     rows = boards.where(F.col("rank") <= F.col("top_k")).unionByName(old.select(*boards.columns))
     lists = rows.groupBy("board_id", "batch_id").agg(

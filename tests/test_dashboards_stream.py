@@ -62,3 +62,20 @@ def test_late_posts_count_with_the_open_batch(spark, scratch):
     step.close()
     assert sorted((r.batch_id, r.labels, r.counts) for r in DB.stored_updates(spark, scratch).collect()) == [
         (0, ["#a"], [1]), (1, ["#b", "#a"], [2, 1]), (3, ["#c", "#b"], [3, 2])]
+
+
+def test_only_tags_that_reach_a_full_board_are_ranked(spark, monkeypatch):
+    # Totals and counts made up for the test: board x is full, board y has a free place.
+    totals = spark.createDataFrame([("x", 2, "#a", 9), ("x", 2, "#b", 5), ("x", 2, "#c", 3), ("y", 2, "#a", 9)], DB.TOTALS)
+    counts = spark.createDataFrame([("x", 2, 1, "#c", 1), ("x", 2, 2, "#c", 1), ("x", 2, 3, "#c", 1), ("x", 2, 3, "#d", 4), ("y", 2, 2, "#d", 1)], DB.COUNTS)
+    ranked, rank = [], DB.HI.boards_by_batch
+
+    def recorded(changes, *args):
+        ranked.extend((r.board_id, r.batch_id, r.hashtag) for r in changes.where(F.col("batch_id") > 0).collect())
+        return rank(changes, *args)
+
+    monkeypatch.setattr(DB.HI, "boards_by_batch", recorded)
+    updates = DB.board_updates(totals, counts, 2).collect()
+    assert sorted(ranked) == [("x", 2, "#c"), ("x", 3, "#c"), ("y", 2, "#d")]
+    assert sorted((r.board_id, r.batch_id, r.labels, r.counts) for r in updates) == [
+        ("x", 3, ["#a", "#c"], [9, 6]), ("y", 2, ["#a", "#d"], [9, 1])]
