leaderboard_with_withdrawals: join posts and add up totals once per trigger

Symptom: Each trigger of leaderboard_with_withdrawals read and joined its posts once for mentions to add and again for mentions to take back, read the whole stream twice for new notices, and added up the stored totals more than once.
Evidence: With 6.5 MB of posts the job read 2,573,555 rows in 70 scans and 150 stages and shuffled 20.5 MB.
Fix: One join gives both changes of a post; new notices are kept until their second use; all uses of the totals have the same filter, so Spark shares one sum.
Effect: at 1 GB of input CPU 1017 -> 1061 s, shuffle 1.28 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 10.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 188 -> 188 MB; at 6 GB of input CPU 4310 -> 3346 s, shuffle 12.99 -> 9.52 GB, spill 0.00 -> 0.00 GB, read 78.12 -> 63.40 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1120 -> 1065 s, shuffle 1.31 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 13.35 -> 10.90 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 191 -> 191 MB.

@@ -42,8 +42,14 @@ def _tagged(posts: DataFrame) -> DataFrame:
     return posts.where(has_hash("text")).select("post_id", "batch_id", mention_array("text").alias("tags"))
 
 
-def _changes(tagged: DataFrame, at: Column, n: int) -> DataFrame:
-    return tagged.select(at.alias("batch_id"), F.explode("tags").alias("hashtag"), F.lit(n).cast("long").alias("n"))
+def _change(at: Column, n: int) -> Column:
+    return F.struct(at.alias("batch_id"), F.lit(n).cast("long").alias("n"))
+
+
+def _changes(tagged: DataFrame, *changes: Column) -> DataFrame:
+    """``CHANGES``: each of ``changes`` that is not null, for every tag of a post."""
+    moments = tagged.select("tags", F.explode(F.array_compact(F.array(*changes))).alias("change"))
+    return moments.select("change.batch_id", F.explode("tags").alias("hashtag"), "change.n")
 
 
 def _add_totals(totals: DataFrame) -> DataFrame:
@@ -56,6 +62,8 @@ def _first_notices(notices: DataFrame) -> DataFrame:
 
 def ranked(changes: DataFrame, totals: DataFrame, k: int) -> DataFrame:
     """Boards after each micro-batch with posts, from the totals before and the changes since."""
+    # Joins add this filter to some uses of the totals; with it in all of them, Spark adds the totals up once.
+    totals = totals.where("hashtag IS NOT NULL")
     changed = changes.where("hashtag IS NOT NULL")
     tags = changed.select("hashtag").distinct()
     others = totals.join(tags, "hashtag", "left_anti").orderBy(*ranking_order()).limit(k)
@@ -67,16 +75,20 @@ def ranked(changes: DataFrame, totals: DataFrame, k: int) -> DataFrame:
 def add_rows(store: EpochStore, posts: DataFrame, notices: DataFrame, epoch: int, k: int = 10) -> None:
     """Take in the posts and notices of one epoch."""
     earlier = store.read_runs("notices", WITHDRAWN, epoch - 1)
-    new = _first_notices(notices.select("post_id", F.col("batch_id").alias("noticed"))).join(earlier, "post_id", "left_anti")
-    store.write_run("notices", epoch, new, _first_notices)
-    withdrawn = store.read_runs("notices", WITHDRAWN, epoch)
-    counted = _tagged(posts).join(withdrawn, "post_id", "left").where("noticed IS NULL OR noticed > batch_id")
-    taken_back = _tagged(store.read_runs("posts", POSTS, epoch - 1)).join(new, "post_id")
-    changes = (_changes(counted, F.col("batch_id"), 1)
-               .unionByName(_changes(counted.where("noticed IS NOT NULL"), F.col("noticed"), -1))
-               .unionByName(_changes(taken_back, F.greatest("noticed", "batch_id"), -1))
-               .unionByName(posts.select("batch_id", F.lit(None).cast("string").alias("hashtag"), F.lit(0).cast("long").alias("n"))))
-    store.write("changes", epoch, changes.groupBy("batch_id", "hashtag").agg(F.sum("n").alias("n")))
+    # Kept for its second use, as the stream would read all posts again to find its notices.
+    new = _first_notices(notices.select("post_id", F.col("batch_id").alias("noticed"))).join(earlier, "post_id", "left_anti").persist()
+    try:
+        store.write_run("notices", epoch, new, _first_notices)
+        withdrawn = store.read_runs("notices", WITHDRAWN, epoch)
+        counted = _tagged(posts).join(withdrawn, "post_id", "left").where("noticed IS NULL OR noticed > batch_id")
+        taken_back = _tagged(store.read_runs("posts", POSTS, epoch - 1)).join(new, "post_id")
+        # Posts are joined once for both changes of a post that is withdrawn later in the same epoch.
+        changes = (_changes(counted, _change(F.col("batch_id"), 1), F.when(F.col("noticed").isNotNull(), _change(F.col("noticed"), -1)))
+                   .unionByName(_changes(taken_back, _change(F.greatest("noticed", "batch_id"), -1)))
+                   .unionByName(posts.select("batch_id", F.lit(None).cast("string").alias("hashtag"), F.lit(0).cast("long").alias("n"))))
+        store.write("changes", epoch, changes.groupBy("batch_id", "hashtag").agg(F.sum("n").alias("n")))
+    finally:
+        new.unpersist()
     changes = store.read("changes", epoch, CHANGES)
     store.write("boards", epoch, ranked(changes, _add_totals(store.read_runs("totals", TOTALS, epoch - 1)), k))
     sums = changes.where("hashtag IS NOT NULL").select("hashtag", F.col("n").alias("hashtag_count"))

@@ -59,3 +59,12 @@ def test_nothing_left_to_rank(spark, scratch):
 def test_joins_with_notices_send_tags_instead_of_texts(spark):
     posts = spark.createDataFrame([(1, 5, "long text #a\n#b #a"), (2, 5, "none"), (3, 6, None)], "post_id long, batch_id long, text string")
     assert [tuple(x) for x in W._tagged(posts).collect()] == [(1, 5, ["#a", "#b", "#a"])]
+
+
+def test_totals_are_read_once_for_all_their_uses(spark, scratch):
+    spark.createDataFrame([("#a", 3), ("#b", 2), ("#c", 1)], W.TOTALS).write.parquet(f"{scratch}/totals")
+    changes = spark.createDataFrame([(5, "#c", 4), (5, None, 0)], W.CHANGES)
+    ranked = W.ranked(changes, W._add_totals(spark.read.schema(W.TOTALS).parquet(f"{scratch}/totals")), 2)
+    assert sorted(map(tuple, ranked.collect())) == [(5, 1, "#c", 5), (5, 2, "#a", 3)]
+    plan = ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
