op8_pseudonymous_texts: try the patterns only where a match can begin

Symptom: op8_pseudonymous_texts spent nearly all its CPU time on searching, even in texts without personal data.
Evidence: In a local trial the search alone took 9.8 of 10.0 s; all eight patterns were tried at every character. With 0.10 GB of documents the job took 222.9 s of JVM CPU.
Fix: One test per character passes over places within words, spaces and most signs; letters then try only the three patterns that can begin with one. The matches are the same.
Effect: at 0.6 GB of input CPU 702 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 56 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6619 -> 2172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 168 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 517 -> 284 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -36,7 +36,11 @@ _GROUP = "[0-9A-Fa-f]{1,4}"
 LONG_ADDRESS = rf"(?<![0-9A-Za-z:.])(?=[A-Fa-f:]*[0-9])(?:(?:{_GROUP}:){{7}}{_GROUP}|(?:{_GROUP}:){{1,6}}(?::{_GROUP}){{1,6}})(?![0-9A-Za-z:])"
 # A card number ends before a phone number, social security number or date that follows other digits.
 CARD = rf"(?<![0-9.])[0-9](?:(?![ -](?:{PHONE}|{SECURITY}|[12][0-9]{{3}}-[01][0-9]-[0-3][0-9](?![0-9])))[ -]?[0-9]){{12,18}}(?![0-9])"
-_ANY = "|".join([EMAIL, ADDRESS, LONG_ADDRESS, DATE, SECURITY, PHONE, ACCOUNT, CARD])
+# A match begins at a letter with no letter or digit before it, at a digit, or at one of a few signs.  Each place is
+# tested for that first, as trying all patterns at every character of a text takes most of the time.
+_WITH_LETTER = "|".join([EMAIL, LONG_ADDRESS, ACCOUNT])
+_WITH_OTHERS = "|".join([EMAIL, ADDRESS, LONG_ADDRESS, DATE, SECURITY, PHONE, CARD])
+_ANY = rf"(?<![A-Za-z0-9])(?=[A-Za-z])(?:{_WITH_LETTER})|(?=[0-9+(._%-])(?:{_WITH_OTHERS})"
 # Digits and letters move only within their group, which keeps area codes and the like valid.
 _GROUPS = ("01", "23456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _FREE = ("0123456789",)

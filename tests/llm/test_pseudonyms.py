@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from tagpulse.llm import pseudonyms as P
+from tagpulse.llm.matches import split_matches
 from tagpulse.llm.pseudonyms import permute, pseudonym, replace_personal_data
 from tests.llm.samples import documents
 
@@ -104,3 +106,14 @@ def test_day_first_dates_stay_day_first_and_one_to_one(spark):
     found = [(r.x, r.y) for r in late.select("x", pseudonym(F.col("x"), "k").alias("y")).collect()]
     assert len({y for _, y in found}) == len(found) and sum(x == y for x, y in found) < 5
     assert all(datetime.datetime.strptime(y, "%d/%m/%Y").day > 12 for _, y in found)
+
+
+def test_matches_are_those_of_all_patterns_tried_at_every_character(spark):
+    every = "|".join([P.EMAIL, P.ADDRESS, P.LONG_ADDRESS, P.DATE, P.SECURITY, P.PHONE, P.ACCOUNT, P.CARD])
+    values = [*VALUES, *KEPT, ".a@example.com", "%+-_@example.com", "(415) 555-2671", "fe80::1"]
+    between = ["", " ", "x", "X", "é", "7", *".,:;+-_%/()@#\n"]
+    rows = spark.createDataFrame([(f"{x}{sign}{y}", x == "") for x in ["", *values] for sign in between for y in values] + [("", False), (None, False)], "text string, first boolean")
+    found = rows.select("text", "first", split_matches(F.col("text"), P._ANY).alias("own"), split_matches(F.col("text"), every).alias("all"))
+    assert found.where("NOT own <=> all").count() == 0 and found.where("first AND size(own) > 1").count() > 100
+    # Within a word, and at spaces and commas, no pattern is tried.
+    assert P._ANY.startswith("(?<![A-Za-z0-9])(?=[A-Za-z])(?:") and "|(?=[0-9+(._%-])(?:" in P._ANY
